@@ -188,3 +188,27 @@ SELECT a.event_id, a.object_key, c.object_modified, a.received_at,
 FROM ({ARRIVALS_SQL}) a JOIN ({CURRENT_SQL}) c USING (object_key)
 WHERE epoch_us(a.received_at) - epoch_us(c.object_modified) > 3600000000
 """
+
+
+DECODE_ARRIVAL_KEYS_SQL = """
+SELECT event_id, received_at,
+       CASE WHEN json_valid(body) AND trim(body) <> '' THEN json_extract_string(body, '$.source') END AS source,
+       CASE WHEN json_valid(body) AND trim(body) <> '' THEN json_extract_string(body, '$.detail.eventName') END AS event_name,
+       CASE WHEN json_valid(body) AND trim(body) <> ''
+            THEN json_extract_string(body, '$.detail.requestParameters.key') END AS object_key
+FROM arrival_events
+"""
+
+EVENT_DECODE_ERRORS_SQL = """
+SELECT category, count(*) AS events FROM (
+  SELECT CASE WHEN regexp_matches(body, '^\\s*$') THEN 'empty_body'
+              WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed_body'
+              WHEN json_extract_string(body, '$.detail.requestParameters.key') IS NULL THEN 'no_key'
+              WHEN coalesce(json_extract_string(body, '$.source'), '') <> 'aws.s3' THEN 'other_source'
+              WHEN coalesce(json_extract_string(body, '$.detail.eventName'), '') <> 'PutObject' THEN 'other_event'
+              WHEN NOT starts_with(json_extract_string(body, '$.detail.requestParameters.key'), 'incoming/')
+                   THEN 'outside_root'
+              ELSE 'accepted' END AS category
+  FROM arrival_events)
+GROUP BY category
+"""

@@ -8,6 +8,7 @@ import pytest
 from compare import assert_same, duckdb_over
 from quayside.plans import landing_reports as LR
 from quayside.plans import ledger_reports as R
+from quayside.plans import requests as RQ
 from quayside.plans import routing_reports as RR
 
 CASES = [
@@ -44,6 +45,11 @@ CASES = [
     (LR.event_delivery_duplicates, LR.EVENT_DELIVERY_DUPLICATES_SQL),
     (LR.enrich_arrivals_with_metadata, LR.ENRICH_ARRIVALS_WITH_METADATA_SQL),
     (LR.late_arrivals, LR.LATE_ARRIVALS_SQL),
+    (LR.decode_arrival_keys, LR.DECODE_ARRIVAL_KEYS_SQL),
+    (LR.event_decode_errors, LR.EVENT_DECODE_ERRORS_SQL),
+    (RQ.decode_job_requests, RQ.DECODE_JOB_REQUESTS_SQL),
+    (RQ.transition_load_status, RQ.TRANSITION_LOAD_STATUS_SQL),
+    (RQ.request_ledger_reconciliation, RQ.REQUEST_LEDGER_RECONCILIATION_SQL),
     (RR.route_keys_to_tables, RR.ROUTE_KEYS_TO_TABLES_SQL),
     (RR.route_keys_raw, RR.ROUTE_KEYS_RAW_SQL),
     (RR.unrouted_keys, RR.UNROUTED_KEYS_SQL),
