@@ -24,6 +24,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.keys import base_name, dataset_name, is_hidden_name, output_root, snapshot_label
 from quayside.functions.sizing import broadcast_if_small
@@ -85,8 +86,10 @@ def ingest_entries(
         content, "object_key", "inner"
     )
     staged_path = os.path.join(run_folder, "staged_records")
-    file_records(files).drop("raw").write.mode("overwrite").partitionBy("dataset").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    records = file_records(files).drop("raw")
+    records.write.mode("overwrite").partitionBy("dataset").parquet(staged_path)
+    staged_schema = T.StructType([f for f in records.schema.fields if f.name != "dataset"] + [records.schema["dataset"]])
+    staged = spark.read.schema(staged_schema).parquet(staged_path)
 
     targets = [(r.dataset, r.output_root) for r in staged.select("dataset", "output_root").distinct().collect()]
     layout_of = _layouts_by_dataset(layouts, sorted({d for d, _ in targets}))
@@ -175,27 +178,36 @@ def _ledger_update(loads: DataFrame, ledger_now: DataFrame, status, as_of: datet
     )
 
 
-def ingest_pending(
+def dispatch_pending(
+    t: LandingTables, ledger: LedgerStore, run_folder: str, as_of: datetime, registry: DataFrame | None = None
+) -> DataFrame:
+    """Select ready, settled loads of known tables, write their manifest, and
+    record every readable one as ``ingesting`` with its output snapshot."""
+    registry = registry if registry is not None else t.registry()
+    led = ledger.current()
+    manifest = manifest_for(L.pending_loads(led, registry, as_of), led)
+    manifest = write_and_reread(manifest, os.path.join(run_folder, "manifest"))
+    dispatched = manifest.where("eligible").select("load_id", F.col("snapshot").alias("output_snapshot"))
+    ledger.append(_ledger_update(dispatched, led, F.lit(L.INGESTING), as_of))
+    return manifest
+
+
+def complete(
     t: LandingTables,
     ledger: LedgerStore,
+    manifest: DataFrame,
     curated_base: str,
     run_folder: str,
     as_of: datetime,
-    registry: DataFrame | None = None,
+    replace: DataFrame | None = None,
 ) -> DataFrame:
-    """Ingest every ready, settled load of a known table and record its status.
+    """Ingest a dispatched manifest and append each load's final status.
 
     Returns ``load_id, status, dataset, output_root, snapshot, identifier,
     rows_written`` with status ``ingested``, ``superseded`` or ``ingesting_error``.
     """
-    registry = registry if registry is not None else t.registry()
-    led = ledger.current()
-    manifest = manifest_for(L.pending_loads(led, registry, as_of), led)
-    manifest = write_and_reread(manifest, os.path.join(run_folder, "manifest"))
-    dispatched = manifest.where("eligible").select("load_id", F.col("snapshot").alias("output_snapshot"))
-    ledger.append(_ledger_update(dispatched, led, F.lit(L.INGESTING), as_of))
     results = ingest_entries(
-        manifest.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, os.path.join(run_folder, "ingest")
+        manifest.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, os.path.join(run_folder, "ingest"), replace
     )
     final = manifest.select("load_id", "entry_id", "superseded").join(
         results.select("entry_id", "status", "rows_written", "dataset", "output_root", "snapshot", "identifier"),
@@ -226,6 +238,60 @@ def ingest_pending(
     return final
 
 
+def retry_stopped(
+    t: LandingTables,
+    ledger: LedgerStore,
+    curated_base: str,
+    run_folder: str,
+    as_of: datetime,
+    registry: DataFrame | None = None,
+) -> DataFrame | None:
+    """Retry every load a stopped run left ``ingesting``, into the snapshot
+    recorded for it. A partition is replaced only when no ``ingested`` load
+    wrote to it; otherwise the retry appends. Returns the retried loads' results,
+    or None when nothing was left behind."""
+    registry = registry if registry is not None else t.registry()
+    led = ledger.current()
+    stuck = led.where((F.col("status") == L.INGESTING) & F.col("output_snapshot").isNotNull())
+    if stuck.limit(1).count() == 0:
+        return None
+    tables = registry.select("table_id", "name", "prefix", F.col("snapshot").alias("table_snapshot"), "marker_key")
+    manifest = manifest_for(
+        stuck.withColumn("table_snapshot", F.to_timestamp("output_snapshot", "yyyyMMddHHmmss")).drop(
+            "name", "prefix", "marker_key"
+        ).join(tables.drop("table_snapshot"), "table_id", "inner"),
+        led,
+    ).withColumn("superseded", F.lit(False)).withColumn("eligible", ~F.col("hidden"))
+    manifest = write_and_reread(manifest, os.path.join(run_folder, "retry_manifest"))
+    ingested = led.where((F.col("status") == L.INGESTED) & F.col("output_snapshot").isNotNull()).join(
+        tables, "table_id", "inner"
+    ).select(
+        output_root("prefix", "is_cdc").alias("output_root"),
+        F.col("output_snapshot").alias("snapshot"),
+        base_name("object_key").alias("identifier"),
+    )
+    replace = manifest.select("output_root", "snapshot", "identifier").join(
+        ingested, ["output_root", "snapshot", "identifier"], "left_anti"
+    )
+    return complete(t, ledger, manifest, curated_base, os.path.join(run_folder, "retry"), as_of, replace)
+
+
+def ingest_pending(
+    t: LandingTables,
+    ledger: LedgerStore,
+    curated_base: str,
+    run_folder: str,
+    as_of: datetime,
+    registry: DataFrame | None = None,
+) -> DataFrame:
+    """Retry loads a stopped run left behind, then ingest every ready, settled
+    load of a known table and record its status; returns this pass's results."""
+    retried = retry_stopped(t, ledger, curated_base, os.path.join(run_folder, "stopped"), as_of, registry)
+    manifest = dispatch_pending(t, ledger, run_folder, as_of, registry)
+    final = complete(t, ledger, manifest, curated_base, run_folder, as_of)
+    return final if retried is None else retried.unionByName(final)
+
+
 def ingest_run(spark: SparkSession, source_dir: str, as_of: datetime = WINDOW_CLOSE) -> tuple[DataFrame, str, LandingTables]:
     """Ingest all pending loads into a fresh run folder; returns results, the
     curated base folder and the tables."""
@@ -240,3 +306,37 @@ def ingest_manifest(spark: SparkSession, source_dir: str, as_of: datetime = WIND
     """Ingest every pending load; one row per load with its status and rows written."""
     results, _, _ = ingest_run(spark, source_dir, as_of)
     return results
+
+
+def ingest_requests(requests: DataFrame, t: LandingTables, curated_base: str, run_folder: str) -> DataFrame:
+    """Run the ingest entry point on job requests as delivered (JSON arguments).
+
+    One row per requested entry: ``request_id, position, status, output_root,
+    snapshot, identifier, rows``; an entry whose layout or file is missing is
+    an ``error`` and does not stop the rest of its request.
+    """
+    from quayside.sources.requests import request_entries
+
+    entries = request_entries(requests).select(
+        "request_id",
+        "position",
+        F.concat_ws(":", F.col("request_id").cast("string"), F.col("position").cast("string")).alias("entry_id"),
+        F.col("load_s3_key").alias("object_key"),
+        dataset_name("name", "load_is_cdc").alias("dataset"),
+        output_root("s3_prefix", "load_is_cdc").alias("output_root"),
+        F.col("snapshot"),
+        base_name("load_s3_key").alias("identifier"),
+        F.lit(True).alias("eligible"),
+    )
+    entries = write_and_reread(entries, os.path.join(run_folder, "request_entries"))
+    results = ingest_entries(entries.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, run_folder)
+    return entries.select("entry_id", "request_id", "position").join(results, "entry_id", "inner").select(
+        "request_id", "position", "status", "output_root", "snapshot", "identifier", F.col("rows_written").alias("rows")
+    )
+
+
+def ingest_from_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest every submitted job request into a fresh curated folder."""
+    t = LandingTables(spark, source_dir)
+    run = new_run_folder(spark, "requests")
+    return ingest_requests(t.requests(), t, os.path.join(run, "curated"), run)
