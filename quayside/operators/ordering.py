@@ -54,3 +54,50 @@ def ordered_index(
         index_col, F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)
     )
     return out.drop("_mid", "_pid", "_local", "_first", "_offset")
+
+
+def ordered_running_sum(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    value: Column | str,
+    partition_by: Sequence[str] = (),
+    index_col: str = "_i",
+    before_col: str = "_before",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``index_col`` (0-based position within the group in ``order``) and
+    ``before_col`` (sum of ``value`` over the group's earlier rows).
+
+    Rows are range-partitioned on ``partition_by + order``; each partition is
+    summed locally (a window over the partition's own rows), and per-partition
+    totals, one row per partition and group, give the offsets.
+    """
+    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order]
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(value) if isinstance(value, str) else value
+    group_cols = list(partition_by)
+    ranged = (
+        df.withColumn("_v", v.cast("bigint"))
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
+    )
+    local = Window.partitionBy("_pid", *group_cols).orderBy("_local")
+    scanned = ranged.withColumn("_lidx", F.row_number().over(local) - 1).withColumn(
+        "_lsum", F.coalesce(F.sum("_v").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    totals = scanned.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"))
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid",
+        *group_cols,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
+    )
+    out = scanned.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
+    out = out.withColumn(index_col, F.col("_off_n") + F.col("_lidx")).withColumn(
+        before_col, F.col("_off_s") + F.col("_lsum")
+    )
+    return out.drop("_v", "_mid", "_pid", "_local", "_lidx", "_lsum", "_off_n", "_off_s")
