@@ -33,25 +33,34 @@ def active_tables(registry: DataFrame) -> DataFrame:
     return registry.where(F.col("deleted_at").isNull())
 
 
-def _directory_candidates(keys: DataFrame, key_col: str) -> DataFrame:
-    """For every ``/`` in the key after the root: the directory before it, as a
-    full-load candidate, and, when it ends in ``__cdc``, its stem as a change candidate."""
-    rest = F.substring(F.col(key_col), _ROOT_LEN + 1, 1 << 30)
+def _directory_candidates(key: F.Column) -> F.Column:
+    """Candidate owners of a key: for every ``/`` after the root, the directory
+    before it as a full-load candidate and, when that directory ends in
+    ``__cdc``, its stem as a change candidate. An array of
+    ``struct(_cand, _cdc)``; empty for keys outside the root or without a directory."""
+    rest = F.substring(key, _ROOT_LEN + 1, 1 << 30)
     parts = F.split(rest, "/", -1)
     dirs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
         lambda n: F.array_join(F.slice(parts, 1, n), "/"),
     )
-    with_dirs = keys.where(F.col(key_col).startswith(INCOMING_ROOT) & (F.size(parts) > 1)).select(
-        F.col(key_col).alias("_key"), F.explode(F.array_distinct(dirs)).alias("_dir")
+    pairs = F.flatten(
+        F.transform(
+            dirs,
+            lambda d: F.array(
+                F.struct(d.alias("_cand"), F.lit(False).alias("_cdc")),
+                F.when(
+                    d.endswith(CDC_SUFFIX),
+                    F.struct(
+                        F.substring(d, F.lit(1), F.length(d) - F.lit(len(CDC_SUFFIX))).alias("_cand"),
+                        F.lit(True).alias("_cdc"),
+                    ),
+                ),
+            ),
+        )
     )
-    full = with_dirs.select("_key", F.col("_dir").alias("_cand"), F.lit(False).alias("_cdc"))
-    cdc = with_dirs.where(F.col("_dir").endswith(CDC_SUFFIX)).select(
-        "_key",
-        F.expr(f"substring(_dir, 1, length(_dir) - {len(CDC_SUFFIX)})").alias("_cand"),
-        F.lit(True).alias("_cdc"),
-    )
-    return full.unionByName(cdc)
+    usable = key.startswith(INCOMING_ROOT) & (F.size(parts) > 1)
+    return F.when(usable, F.array_distinct(F.filter(pairs, lambda c: c.isNotNull())))
 
 
 def route_keys(
@@ -63,23 +72,29 @@ def route_keys(
     """Safe routing of the distinct keys in ``keys``.
 
     Returns one row per distinct key: ``key_col, table_id, is_cdc``, both null
-    when no table owns the key.
+    when no table owns the key. One shuffle: keys are de-duplicated, expanded
+    in place, matched against the broadcast registry and reduced on the same
+    key, so the partitioning of the de-duplication is reused.
     """
     tables = registry if include_deleted else active_tables(registry)
-    tables = broadcast_if_small(tables.select(F.col("prefix").alias("_cand"), "table_id"))
-    distinct_keys = keys.select(key_col).distinct()
-    matches = _directory_candidates(distinct_keys, key_col).join(tables, "_cand", "inner")
-    best = matches.groupBy("_key").agg(
+    tables = broadcast_if_small(tables.select(F.col("prefix").alias("_prefix"), "table_id"))
+    expanded = keys.select(key_col).distinct().select(
+        key_col, F.explode_outer(_directory_candidates(F.col(key_col))).alias("_c")
+    )
+    matched = expanded.join(tables, F.col("_c._cand") == F.col("_prefix"), "left")
+    best = matched.groupBy(key_col).agg(
         F.max(
-            F.struct(F.length("_cand").alias("len"), (-F.col("table_id")).alias("neg_id"), F.col("_cdc"))
+            F.when(
+                F.col("table_id").isNotNull(),
+                F.struct(F.length("_prefix").alias("len"), (-F.col("table_id")).alias("neg_id"), F.col("_c._cdc").alias("cdc")),
+            )
         ).alias("_b")
     )
-    routed = best.select(
-        F.col("_key").alias(key_col),
+    return best.select(
+        key_col,
         (-F.col("_b.neg_id")).cast("int").alias("table_id"),
-        F.col("_b._cdc").alias("is_cdc"),
+        F.col("_b.cdc").alias("is_cdc"),
     )
-    return distinct_keys.join(routed, key_col, "left")
 
 
 def route_keys_raw(
@@ -98,27 +113,28 @@ def route_keys_raw(
         r[0]
         for r in registry.select(F.length("prefix").alias("n")).where(F.col("n").isNotNull()).distinct().collect()
     )
-    tables = broadcast_if_small(registry.select(F.col("prefix").alias("_cand"), "table_id"))
-    distinct_keys = keys.select(key_col).distinct()
-    if not lengths:
-        return distinct_keys.select(key_col, F.lit(None).cast("int").alias("table_id"), F.lit(None).cast("boolean").alias("is_cdc"))
-    rest = F.substring(F.col(key_col), _ROOT_LEN + 1, 1 << 30)
+    tables = broadcast_if_small(registry.select(F.col("prefix").alias("_prefix"), "table_id"))
+    key = F.col(key_col)
+    rest = F.substring(key, _ROOT_LEN + 1, 1 << 30)
     cands = F.filter(
-        F.array(*[F.when(F.length(rest) >= n, F.substring(rest, 1, n)) for n in lengths]),
+        F.array(*[F.when(F.length(rest) >= n, F.substring(rest, 1, n)) for n in lengths] or [F.lit(None).cast("string")]),
         lambda c: c.isNotNull(),
     )
-    expanded = distinct_keys.where(F.col(key_col).startswith(INCOMING_ROOT)).select(
-        F.col(key_col).alias("_key"), F.explode(F.array_distinct(cands)).alias("_cand")
+    expanded = keys.select(key_col).distinct().select(
+        key_col, F.explode_outer(F.when(key.startswith(INCOMING_ROOT), F.array_distinct(cands))).alias("_cand")
     )
-    best = expanded.join(tables, "_cand", "inner").groupBy("_key").agg(
-        F.min(F.struct("table_id", "_cand")).alias("_b")
+    matched = expanded.join(tables, F.col("_cand") == F.col("_prefix"), "left")
+    best = matched.groupBy(key_col).agg(
+        F.min(F.when(F.col("table_id").isNotNull(), F.struct("table_id", "_prefix"))).alias("_b")
     )
-    routed = best.select(
-        F.col("_key").alias(key_col),
+    return best.select(
+        key_col,
         F.col("_b.table_id").alias("table_id"),
-        F.col("_key").startswith(F.concat(F.lit(INCOMING_ROOT), F.col("_b._cand"), F.lit(CDC_SUFFIX + "/"))).alias("is_cdc"),
+        F.when(
+            F.col("_b").isNotNull(),
+            key.startswith(F.concat(F.lit(INCOMING_ROOT), F.col("_b._prefix"), F.lit(CDC_SUFFIX + "/"))),
+        ).alias("is_cdc"),
     )
-    return distinct_keys.join(routed, key_col, "left")
 
 
 def unrouted(keys: DataFrame, registry: DataFrame, key_col: str = "object_key") -> DataFrame:

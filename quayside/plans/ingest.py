@@ -39,7 +39,7 @@ from quayside.sources.tables import LandingTables
 
 INGESTED = "ingested"
 ERROR = "error"
-MAX_PARALLEL_WRITES = 8
+MAX_PARALLEL_WRITES = 16
 
 ENTRY_COLUMNS = ("entry_id", "object_key", "dataset", "output_root", "snapshot", "identifier", "eligible")
 
