@@ -49,6 +49,26 @@ def read_curated(spark: SparkSession, path: str, layout: list[tuple[int, str, st
     return spark.read.schema(curated_schema(layout)).parquet(path)
 
 
+def read_curated_partition(
+    spark: SparkSession,
+    path: str,
+    layout: list[tuple[int, str, str]],
+    snapshot: str | None = None,
+    identifier: str | None = None,
+) -> DataFrame:
+    """Read one snapshot, or one file of one snapshot, of a curated root.
+
+    The conditions are on partition columns, so Spark prunes directories
+    before reading any file.
+    """
+    df = read_curated(spark, path, layout)
+    if snapshot is not None:
+        df = df.where(F.col("snapshot") == snapshot)
+    if identifier is not None:
+        df = df.where(F.col("identifier") == identifier)
+    return df
+
+
 def declare_table(spark: SparkSession, table_name: str, path: str, layout: list[tuple[int, str, str]]) -> None:
     """Expose a curated root as a named partitioned table and make every written
     partition visible. Re-declaring replaces only the catalog entry; the files stay."""

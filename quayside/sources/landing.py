@@ -65,9 +65,8 @@ def scan_landing_directory(spark: SparkSession, root: str, with_content: bool =
     """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     root_uri = root.rstrip("/") + "/"
-    rel = F.regexp_replace(
-        F.expr("url_decode(replace(path, '+', '%2B'))"), r"^(file:)?/*" + _escape(root_uri.lstrip("/")), ""
-    )
+    # binaryFile paths are plain (not percent-encoded); only the scheme and root are removed.
+    rel = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + _escape(root_uri.lstrip("/")), "")
     cols = [
         F.concat(F.lit(INCOMING_ROOT), rel).alias("object_key"),
         F.col("modificationTime").cast("timestamp_ntz").alias("object_modified"),
