@@ -584,3 +584,30 @@ SELECT load_id, strftime(snapshot, '%Y%m%d%H%M%S') AS snapshot_label,
 FROM ({PENDING_SQL})
 """
 
+
+
+def stuck_ingesting_loads(
+    spark: SparkSession, source_dir: str, as_of: datetime = WINDOW_CLOSE, older_than_seconds: int = 3600
+) -> DataFrame:
+    """Loads dispatched (``ingesting``) more than ``older_than_seconds`` before
+    ``as_of`` and never settled: the runs that carried them stopped or failed
+    to report, so they need a retry."""
+    t = LandingTables(spark, source_dir)
+    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(older_than_seconds))
+    stuck = t.ledger().where((F.col("status") == L.INGESTING) & (F.col("updated_at") < cutoff))
+    return stuck.join(t.registry().select("table_id", "name"), "table_id", "left").select(
+        "load_id",
+        "table_id",
+        "name",
+        "object_key",
+        "updated_at",
+        F.floor(seconds_between("updated_at", F.lit(as_of).cast("timestamp_ntz"))).cast("bigint").alias("waiting_seconds"),
+    )
+
+
+STUCK_INGESTING_LOADS_SQL = """
+SELECT l.load_id, l.table_id, r.name, l.object_key, l.updated_at,
+       floor((epoch_us(TIMESTAMP '2024-04-01 00:00:00') - epoch_us(l.updated_at)) / 1e6)::BIGINT AS waiting_seconds
+FROM load_ledger l LEFT JOIN table_registry r USING (table_id)
+WHERE l.status = 'ingesting' AND l.updated_at < TIMESTAMP '2024-03-31 23:00:00'
+"""

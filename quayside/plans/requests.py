@@ -100,3 +100,36 @@ FROM (SELECT CAST(load_id AS BIGINT) AS load_id, request_id, load_s3_key FROM ({
 LEFT JOIN load_ledger l USING (load_id)
 GROUP BY e.load_id
 """
+
+
+def resubmitted_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Job requests submitted more than once under different ids: requests whose
+    entries name the same loads in the same order form one group."""
+    entries = request_entries(LandingTables(spark, source_dir).requests())
+    per_request = entries.groupBy("request_id", "submitted_at").agg(
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("position", "load_id"))), lambda e: e["load_id"]), ","
+        ).alias("_loads"),
+        F.count(F.lit(1)).alias("loads"),
+    )
+    return (
+        per_request.groupBy("_loads", "loads")
+        .agg(
+            F.min("request_id").alias("first_request_id"),
+            F.sort_array(F.collect_list("request_id")).alias("request_ids"),
+            F.count(F.lit(1)).alias("submissions"),
+            F.min("submitted_at").alias("first_submitted_at"),
+            F.max("submitted_at").alias("last_submitted_at"),
+        )
+        .where(F.col("submissions") >= 2)
+        .select("first_request_id", "request_ids", "submissions", "loads", "first_submitted_at", "last_submitted_at")
+    )
+
+
+RESUBMITTED_REQUESTS_SQL = f"""
+SELECT min(request_id) AS first_request_id, list_sort(list(request_id)) AS request_ids, count(*) AS submissions,
+       loads, min(submitted_at) AS first_submitted_at, max(submitted_at) AS last_submitted_at
+FROM (SELECT request_id, submitted_at, string_agg(load_id, ',' ORDER BY position) AS load_list, count(*) AS loads
+      FROM ({REQUEST_ENTRIES_SQL}) GROUP BY request_id, submitted_at)
+GROUP BY load_list, loads HAVING count(*) >= 2
+"""

@@ -50,6 +50,8 @@ CASES = [
     (RQ.decode_job_requests, RQ.DECODE_JOB_REQUESTS_SQL),
     (RQ.transition_load_status, RQ.TRANSITION_LOAD_STATUS_SQL),
     (RQ.request_ledger_reconciliation, RQ.REQUEST_LEDGER_RECONCILIATION_SQL),
+    (RQ.resubmitted_requests, RQ.RESUBMITTED_REQUESTS_SQL),
+    (R.stuck_ingesting_loads, R.STUCK_INGESTING_LOADS_SQL),
     (RR.route_keys_to_tables, RR.ROUTE_KEYS_TO_TABLES_SQL),
     (RR.route_keys_raw, RR.ROUTE_KEYS_RAW_SQL),
     (RR.unrouted_keys, RR.UNROUTED_KEYS_SQL),
