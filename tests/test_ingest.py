@@ -94,3 +94,43 @@ def test_read_back_jobs(spark, sf001):
     lineage = CR.stamp_lineage(spark, sf001)
     assert lineage.count() == sum(r[6] for r in expected_results(sf001) if r[1] == "ingested")
     assert lineage.groupBy("load_id", "record_no").count().where("count > 1").count() == 0
+
+
+def test_values_survive_csv_to_parquet(spark, sf001):
+    from quayside.operators.typing import layout_columns, payload_columns
+    from quayside.plans import curated_reports as CR
+    from quayside.sinks import curated as C
+
+    results, curated_base, t = IG.ingest_run(spark, sf001)
+    lay = ref.layouts(sf001)
+    con = duckdb_over(sf001)
+    current = {k: c for k, c in con.execute("""
+        SELECT f.object_key, f.content FROM landing_files f
+        JOIN (SELECT object_key, max(object_modified) m FROM landing_files GROUP BY 1) c
+          ON f.object_key = c.object_key AND f.object_modified = c.m""").fetchall()}
+    loads = results.where("status = 'ingested' AND rows_written > 0").join(
+        t.ledger().select("load_id", "object_key"), "load_id"
+    ).collect()
+    pairs = CR.written_roots(results)
+    shared = {r for _, r in pairs if sum(1 for _, r2 in pairs if r2 == r) > 1}
+    checked = 0
+    for dataset, root in pairs:
+        if root in shared:
+            continue  # two layouts in one root: compared by counts elsewhere
+        payload = payload_columns(lay[dataset])
+        expected = collections.Counter()
+        for r in loads:
+            if r.output_root != root:
+                continue
+            for rec in ref.records(current[r.object_key]):
+                row = []
+                for o, _, ctype in payload:
+                    v = rec[o - 1] if o <= len(rec) else None
+                    v = None if v == "" else v
+                    row.append(ref.as_int(v) if ctype == "int" else v)
+                expected[tuple(row) + (r.snapshot, r.identifier)] += 1
+        back = C.read_curated(spark, C.root_path(curated_base, root), layout_columns(t.layouts(), dataset))
+        got = collections.Counter(tuple(x) for x in back.collect())
+        assert got == expected, root
+        checked += 1
+    assert checked > 10
