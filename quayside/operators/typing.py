@@ -58,6 +58,23 @@ def layout_columns(layouts: DataFrame, dataset: str) -> list[tuple[int, str, str
     return [(r.ordinal, r.column_name, r.column_type) for r in rows]
 
 
+def layouts_for(layouts: DataFrame, datasets) -> dict[str, list[tuple[int, str, str]]]:
+    """``layout_columns`` of several datasets, fetched in one small job."""
+    wanted = sorted(set(datasets))
+    out: dict[str, list[tuple[int, str, str]]] = {d: [] for d in wanted}
+    if not wanted:
+        return out
+    rows = (
+        layouts.where(F.col("dataset").isin(*wanted))
+        .select("dataset", "ordinal", "column_name", "column_type")
+        .distinct()
+        .collect()
+    )
+    for r in sorted(rows, key=lambda r: (r.dataset, r.ordinal)):
+        out[r.dataset].append((r.ordinal, r.column_name, r.column_type))
+    return out
+
+
 def payload_columns(layout: list[tuple[int, str, str]]) -> list[tuple[int, str, str]]:
     """Declared columns kept in curated output: lineage names (any case) are replaced."""
     return [c for c in layout if c[1].lower() not in LINEAGE_COLUMNS]

@@ -18,7 +18,6 @@ same partitions (``retry_stopped``).
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -29,12 +28,13 @@ from pyspark.sql import types as T
 from quayside.functions.keys import base_name, dataset_name, is_hidden_name, output_root, snapshot_label
 from quayside.functions.sizing import broadcast_if_small
 from quayside.operators import ledger as L
-from quayside.operators.typing import layout_columns
+from quayside.operators.typing import layouts_for
 from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sinks import curated as C
 from quayside.sinks.stores import LedgerStore, new_run_folder, write_and_reread
 from quayside.sources.csv_records import file_records
 from quayside.sources.landing import current_content, current_objects
+from quayside.sources.requests import request_entries
 from quayside.sources.tables import LandingTables
 
 INGESTED = "ingested"
@@ -44,10 +44,6 @@ MAX_PARALLEL_WRITES = 16
 ENTRY_COLUMNS = ("entry_id", "object_key", "dataset", "output_root", "snapshot", "identifier", "eligible")
 
 
-def _layouts_by_dataset(layouts: DataFrame, datasets: Iterable[str]) -> dict[str, list[tuple[int, str, str]]]:
-    return {d: layout_columns(layouts, d) for d in datasets}
-
-
 def ingest_entries(
     entries: DataFrame,
     landing: DataFrame,
@@ -92,7 +88,7 @@ def ingest_entries(
     staged = spark.read.schema(staged_schema).parquet(staged_path)
 
     targets = [(r.dataset, r.output_root) for r in staged.select("dataset", "output_root").distinct().collect()]
-    layout_of = _layouts_by_dataset(layouts, sorted({d for d, _ in targets}))
+    layout_of = layouts_for(layouts, {d for d, _ in targets})
     replace_keys = None
     if replace is not None:
         replace_keys = broadcast_if_small(
@@ -315,8 +311,6 @@ def ingest_requests(requests: DataFrame, t: LandingTables, curated_base: str, ru
     snapshot, identifier, rows``; an entry whose layout or file is missing is
     an ``error`` and does not stop the rest of its request.
     """
-    from quayside.sources.requests import request_entries
-
     entries = request_entries(requests).select(
         "request_id",
         "position",
