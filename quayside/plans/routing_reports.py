@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.sizing import broadcast_if_small
 from quayside.operators.routing import route_keys, route_keys_raw as _route_raw
 from quayside.operators.snapshots import assign_snapshots, marker_flag
+from quayside.plans.landing_reports import ARRIVALS_SQL
 from quayside.sources import events as E
 from quayside.sources.tables import LandingTables
 
@@ -185,3 +186,15 @@ FROM table_registry r LEFT JOIN (
   FROM table_registry r2 JOIN landing_files f ON f.object_key = 'incoming/' || r2.marker_key
   WHERE r2.deleted_at IS NULL GROUP BY r2.table_id) m USING (table_id)
 """
+
+
+DELETED_TABLE_ARRIVALS_SQL = f"""
+WITH a AS ({ARRIVALS_SQL}),
+k AS (SELECT DISTINCT object_key FROM a),
+s AS ({SAFE_ROUTE_SQL}),
+w AS ({RAW_ROUTE_SQL})
+SELECT a.event_id, a.object_key, w.table_id AS deleted_table_id
+FROM a LEFT JOIN s USING (object_key) JOIN w USING (object_key)
+JOIN table_registry r ON r.table_id = w.table_id
+WHERE s.table_id IS NULL AND r.deleted_at IS NOT NULL
+"""

@@ -134,3 +134,48 @@ def test_values_survive_csv_to_parquet(spark, sf001):
         assert got == expected, root
         checked += 1
     assert checked > 10
+
+
+def test_ingest_from_requests(spark, sf001):
+    con = duckdb_over(sf001)
+    from quayside.plans.requests import REQUEST_ENTRIES_SQL
+
+    entries = con.execute(f"SELECT request_id, position, name, s3_prefix, snapshot, load_s3_key, load_is_cdc FROM ({REQUEST_ENTRIES_SQL})").fetchall()
+    datasets = {r[0] for r in con.execute("SELECT DISTINCT dataset FROM dataset_columns").fetchall()}
+    current = {k: c for k, c in con.execute("""
+        SELECT f.object_key, f.content FROM landing_files f
+        JOIN (SELECT object_key, max(object_modified) m FROM landing_files GROUP BY 1) c
+          ON f.object_key = c.object_key AND f.object_modified = c.m""").fetchall()}
+    expected = []
+    for rid, pos, name, prefix, snap, key, cdc in entries:
+        dataset = "incoming__" + name + ("__cdc" if cdc else "")
+        ok = dataset in datasets and key in current
+        expected.append((rid, pos, "ingested" if ok else "error", "output/" + prefix + ("__cdc" if cdc else "") + ".parquet",
+                         snap, key.rsplit("/", 1)[-1], len(ref.records(current[key])) if ok else 0))
+    got = spark_rows(IG.ingest_from_requests(spark, sf001))
+    assert got == sorted(expected, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+def test_curated_partition_scan(spark, sf001):
+    from quayside.plans import curated_reports as CR
+
+    exp = collections.defaultdict(lambda: [0, set(), None])
+    con = duckdb_over(sf001)
+    current = {k: c for k, c in con.execute("""
+        SELECT f.object_key, f.content FROM landing_files f
+        JOIN (SELECT object_key, max(object_modified) m FROM landing_files GROUP BY 1) c
+          ON f.object_key = c.object_key AND f.object_modified = c.m""").fetchall()}
+    keys = dict(con.execute("SELECT load_id, object_key FROM load_ledger").fetchall())
+    for load_id, status, dataset, root, label, ident, rows in expected_results(sf001):
+        if status != "ingested" or not rows:
+            continue
+        e = exp[(root, label)]
+        for rec in ref.records(current[keys[load_id]]):
+            e[0] += 1
+            e[1].add(ident)
+            v = rec[0] if rec and rec[0] != "" else None
+            n = int(v) if v is not None and ref.INT_RE.match(v) and (dataset.endswith("__cdc") or ref.as_int(v) is not None) else None
+            if n is not None:
+                e[2] = (e[2] or 0) + n
+    got = {(r.output_root, r.snapshot): (r.rows, r.identifiers, r.first_sum) for r in CR.curated_partition_scan(spark, sf001).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in exp.items()}

@@ -58,6 +58,7 @@ CASES = [
     (RR.routing_mode_differences, RR.ROUTING_MODE_DIFFERENCES_SQL),
     (RR.assign_load_snapshots, RR.ASSIGN_LOAD_SNAPSHOTS_SQL),
     (RR.advance_table_snapshots, RR.ADVANCE_TABLE_SNAPSHOTS_SQL),
+    (RR.deleted_table_arrivals, RR.DELETED_TABLE_ARRIVALS_SQL),
 ]
 
 
