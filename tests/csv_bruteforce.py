@@ -1,4 +1,4 @@
-"""Brute-force reference for CSV record parsing, using Python's csv module."""
+"""Brute-force CSV record parsing with Python's csv module, for checking the Spark parser."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import csv_reference as ref
+import csv_bruteforce as ref
 from quayside.plans import cdc
 
 

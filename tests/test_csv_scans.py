@@ -6,7 +6,7 @@ import collections
 
 import pytest
 
-import csv_reference as ref
+import csv_bruteforce as ref
 from compare import spark_rows
 from quayside.plans import csv_scans as CS
 

@@ -8,7 +8,7 @@ import collections
 import pytest
 from pyspark.sql import functions as F
 
-import csv_reference as ref
+import csv_bruteforce as ref
 from compare import duckdb_over, spark_rows
 from quayside.plans import ingest as IG
 from quayside.plans.ledger_reports import PENDING_SQL
