@@ -18,7 +18,7 @@ from quayside.operators import typing as TY
 from quayside.operators.routing import route_keys
 from quayside.sinks.stores import new_run_folder
 from quayside.sources.csv_records import file_headers, file_records
-from quayside.sources.landing import current_content, current_objects
+from quayside.sources.landing import content_of, current_objects
 from quayside.sources.tables import LandingTables
 
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -41,8 +41,7 @@ def routed_files(t: LandingTables, with_content: bool = True) -> DataFrame:
     )
     if not with_content:
         return files
-    content = current_content(t.landing(), files.select("object_key")).select("object_key", "object_modified", "content")
-    return files.join(content, ["object_key", "object_modified"], "inner")
+    return content_of(t.landing(), files)
 
 
 def typed_csv_scan(spark: SparkSession, source_dir: str) -> DataFrame:

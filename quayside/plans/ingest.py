@@ -33,7 +33,7 @@ from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sinks import curated as C
 from quayside.sinks.stores import LedgerStore, new_run_folder, write_and_reread
 from quayside.sources.csv_records import file_records
-from quayside.sources.landing import current_content, current_objects
+from quayside.sources.landing import content_of, current_objects
 from quayside.sources.requests import request_entries
 from quayside.sources.tables import LandingTables
 
@@ -65,7 +65,7 @@ def ingest_entries(
     datasets = broadcast_if_small(layouts.select("dataset").distinct().withColumn("_has_layout", F.lit(True)))
     present = current_objects(landing.select("object_key", "object_modified", "object_size").join(
         entries.select("object_key").distinct(), "object_key", "left_semi"
-    )).select("object_key", F.lit(True).alias("_exists"))
+    )).select("object_key", F.col("object_modified").alias("_version"), F.lit(True).alias("_exists"))
     checked = (
         entries.join(datasets, "dataset", "left")
         .join(present, "object_key", "left")
@@ -77,10 +77,13 @@ def ingest_entries(
     )
     checked = write_and_reread(checked, os.path.join(run_folder, "entries"))
     ok = checked.where("_ok")
-    content = current_content(landing, ok.select("object_key")).select("object_key", "content")
-    files = ok.select("entry_id", "object_key", "dataset", "output_root", "snapshot", "identifier").join(
-        content, "object_key", "inner"
-    )
+    files = content_of(
+        landing,
+        ok.select(
+            "entry_id", "object_key", F.col("_version").alias("object_modified"),
+            "dataset", "output_root", "snapshot", "identifier",
+        ),
+    ).drop("object_modified")
     staged_path = os.path.join(run_folder, "staged_records")
     records = file_records(files).drop("raw")
     records.write.mode("overwrite").partitionBy("dataset").parquet(staged_path)
@@ -134,7 +137,7 @@ def ingest_entries(
         failed_flag = failed_flag | ((F.col("dataset") == dataset) & (F.col("output_root") == root))
     good = F.col("_ok") & ~failed_flag
     return out.select(
-        *[c for c in checked.columns if c != "_ok"],
+        *[c for c in checked.columns if c not in ("_ok", "_version")],
         F.when(good, F.lit(INGESTED)).otherwise(F.lit(ERROR)).alias("status"),
         F.when(good, F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
     )

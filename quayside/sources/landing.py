@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import INCOMING_ROOT, base_name, is_hidden_name
+from quayside.functions.sizing import broadcast_if_small
 
 
 def current_objects(landing: DataFrame) -> DataFrame:
@@ -28,20 +29,32 @@ def current_objects(landing: DataFrame) -> DataFrame:
     return newest.select("object_key", "_v.object_modified", "_v.object_size")
 
 
-def current_content(landing: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Current objects with their bytes.
+# Largest number of wanted versions broadcast to the scan of file bytes.
+MAX_BROADCAST_VERSIONS = 500_000
+
 
-    ``wanted`` (optional) holds ``object_key`` values to restrict to; it is
-    applied before the content is joined so only the needed files are moved.
-    The join on ``(object_key, object_modified)`` spreads a hot key's versions
-    over many join keys, and AQE broadcasts the metadata side when small.
+def content_of(landing: DataFrame, versions: DataFrame) -> DataFrame:
+    """The bytes of the given file versions, with the versions' own columns.
+
+    ``versions`` holds ``object_key, object_modified`` and any other columns
+    (one output row per ``versions`` row). When ``versions`` is proven to hold
+    at most ``MAX_BROADCAST_VERSIONS`` rows it is broadcast to the scan of the
+    bytes, which is then filtered in place: file content is never shuffled.
+    Beyond that bound the join shuffles on ``(object_key, object_modified)``,
+    which spreads a hot key's versions over many join keys.
     """
-    current = current_objects(landing)
+    v = broadcast_if_small(versions, max_rows=MAX_BROADCAST_VERSIONS, selection_only=False)
+    return landing.select("object_key", "object_modified", "content").join(v, ["object_key", "object_modified"], "inner")
+
+
+def current_content(landing: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Current objects with their bytes: ``object_key, object_modified,
+    object_size, content``; ``wanted`` (optional) holds the ``object_key``
+    values to restrict to, applied to metadata before any bytes are read."""
+    current = current_objects(landing.select("object_key", "object_modified", "object_size"))
     if wanted is not None:
         current = current.join(wanted.select("object_key").distinct(), "object_key", "left_semi")
-    return landing.select("object_key", "object_modified", "content").join(
-        current, ["object_key", "object_modified"], "inner"
-    )
+    return content_of(landing, current)
 
 
 def unlistable_objects(landing: DataFrame) -> DataFrame:
