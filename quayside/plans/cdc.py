@@ -34,32 +34,25 @@ def current_rows(files: DataFrame) -> DataFrame:
     """Current rows from routed files with content (``object_key, object_modified,
     table_id, is_cdc, content``)."""
     records = file_records(files.select("object_key", "object_modified", "table_id", "is_cdc", "content"))
-    base = records.where(~F.col("is_cdc")).select(
-        "table_id",
-        TY.as_int(F.try_element_at("fields", F.lit(1))).alias("entity_id"),
-        # base rows rank below every change, newest file first, later record first
-        F.struct(
-            F.lit(0).alias("kind"),
-            F.lit("").alias("seq"),
-            F.col("object_modified").alias("at"),
-            F.col("record_no").alias("no"),
-            F.lit(None).cast("string").alias("oper"),
-            F.col("fields").alias("values"),
-        ).alias("event"),
-    )
-    changes = records.where(F.col("is_cdc")).select(
+    cdc = F.col("is_cdc")
+
+    def field(i: int):
+        return F.try_element_at("fields", F.lit(i))
+
+    # One pass over the records: base rows rank below every change, then by
+    # sequence, newest file and later record.
+    events = records.select(
         "table_id",
-        TY.as_int(F.try_element_at("fields", F.lit(ENVELOPE_FIELDS + 1))).alias("entity_id"),
+        F.when(cdc, TY.as_int(field(ENVELOPE_FIELDS + 1))).otherwise(TY.as_int(field(1))).alias("entity_id"),
         F.struct(
-            F.lit(1).alias("kind"),
-            F.coalesce(TY.non_empty(F.try_element_at("fields", F.lit(1))), F.lit("")).alias("seq"),
+            F.when(cdc, F.lit(1)).otherwise(F.lit(0)).alias("kind"),
+            F.when(cdc, F.coalesce(TY.non_empty(field(1)), F.lit(""))).otherwise(F.lit("")).alias("seq"),
             F.col("object_modified").alias("at"),
             F.col("record_no").alias("no"),
-            TY.non_empty(F.try_element_at("fields", F.lit(2))).alias("oper"),
-            F.slice("fields", ENVELOPE_FIELDS + 1, 1 << 20).alias("values"),
+            F.when(cdc, TY.non_empty(field(2))).alias("oper"),
+            F.when(cdc, F.slice("fields", ENVELOPE_FIELDS + 1, 1 << 20)).otherwise(F.col("fields")).alias("values"),
         ).alias("event"),
-    )
-    events = base.unionByName(changes).where(F.col("entity_id").isNotNull())
+    ).where(F.col("entity_id").isNotNull())
     latest = events.groupBy("table_id", "entity_id").agg(F.max("event").alias("e"))
     return latest.where(~F.coalesce(F.col("e.oper") == DELETE, F.lit(False))).select(
         "table_id",

@@ -135,7 +135,8 @@ def routed_landing_versions(t: LandingTables) -> DataFrame:
 def assign_load_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every routed landed version with the table snapshot in force when it landed."""
     t = LandingTables(spark, source_dir)
-    versions = routed_landing_versions(t)
+    # markers and loads both come from the routed versions: route once
+    versions = routed_landing_versions(t).checkpoint(eager=True)
     markers = versions.where("is_marker").select("table_id", "object_modified")
     seeds = t.registry().select("table_id", "snapshot")
     out = assign_snapshots(versions, markers, seeds)
