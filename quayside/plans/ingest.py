@@ -17,6 +17,7 @@ same partitions (``retry_stopped``).
 
 from __future__ import annotations
 
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -37,6 +38,8 @@ from quayside.sources.landing import content_of, current_objects
 from quayside.sources.requests import request_entries
 from quayside.sources.tables import LandingTables
 
+LOG = logging.getLogger(__name__)
+
 INGESTED = "ingested"
 ERROR = "error"
 MAX_PARALLEL_WRITES = 16
@@ -112,7 +115,9 @@ def ingest_entries(
                 C.replace_partitions(C.curated_rows(swap, layout_of[dataset]), path)
                 C.append_partitions(C.curated_rows(keep, layout_of[dataset]), path)
             return True
-        except Exception:
+        except Exception as exc:
+            # Isolate the failure: this dataset's loads become errors, the others go on.
+            LOG.warning("writing %s into %s failed: %s", dataset, root, exc)
             return False
 
     # Datasets sharing a root are written one after another (one commit at a

@@ -53,3 +53,30 @@ def test_curated_partitions_round_trip(spark, tmp_path):
     assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
     files = [f for _, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")]
     assert files and all(".gz." in f for f in files)
+
+
+def test_a_failing_dataset_does_not_stop_the_others(spark, tmp_path):
+    from datetime import datetime
+
+    from quayside.plans.ingest import ingest_entries
+    from quayside.sources.tables import LANDING_SCHEMA, LAYOUT_SCHEMA
+
+    # made-up layouts: "bad" declares one column twice (any case), which no Parquet writer accepts
+    layouts = spark.createDataFrame(
+        [("good", 1, "id", "int"), ("good", 2, "name", "string"), ("bad", 1, "id", "int"), ("bad", 2, "ID", "string")],
+        LAYOUT_SCHEMA,
+    )
+    when = datetime(2024, 1, 1)
+    landing = spark.createDataFrame(
+        [("incoming/g/a.csv", when, 10, bytearray(b"id,name\n1,x\n2,y\n")), ("incoming/b/b.csv", when, 10, bytearray(b"id,ID\n1,x\n"))],
+        LANDING_SCHEMA,
+    )
+    entries = spark.createDataFrame(
+        [("1", "incoming/g/a.csv", "good", "output/g.parquet", "20240101000000", "a.csv", True),
+         ("2", "incoming/b/b.csv", "bad", "output/b.parquet", "20240101000000", "b.csv", True)],
+        "entry_id string, object_key string, dataset string, output_root string, snapshot string, identifier string, eligible boolean",
+    )
+    out = {r.entry_id: (r.status, r.rows_written) for r in ingest_entries(entries, landing, layouts, str(tmp_path / "curated"), str(tmp_path / "run")).collect()}
+    assert out == {"1": ("ingested", 2), "2": ("error", 0)}
+    back = C.read_curated(spark, str(tmp_path / "curated" / "output" / "g.parquet"), [(1, "id", "int"), (2, "name", "string")])
+    assert back.count() == 2
