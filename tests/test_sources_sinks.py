@@ -80,3 +80,24 @@ def test_a_failing_dataset_does_not_stop_the_others(spark, tmp_path):
     assert out == {"1": ("ingested", 2), "2": ("error", 0)}
     back = C.read_curated(spark, str(tmp_path / "curated" / "output" / "g.parquet"), [(1, "id", "int"), (2, "name", "string")])
     assert back.count() == 2
+
+
+def test_ingest_from_a_landing_folder(spark, tmp_path):
+    from quayside.plans.ingest import ingest_entries
+    from quayside.sources.tables import LAYOUT_SCHEMA
+
+    root = tmp_path / "incoming"
+    (root / "v" / "T").mkdir(parents=True)
+    # made-up delivery: one file with a quoted comma and a quoted line break
+    (root / "v" / "T" / "a b.csv").write_bytes(b'id,name\r\n1,"x, y"\r\n2,"two\nlines"\r\n')
+    landing = scan_landing_directory(spark, str(root), with_content=True)
+    layouts = spark.createDataFrame([("incoming__v__t", 1, "id", "int"), ("incoming__v__t", 2, "name", "string")], LAYOUT_SCHEMA)
+    entries = landing.select(
+        F.lit("1").alias("entry_id"), "object_key", F.lit("incoming__v__t").alias("dataset"),
+        F.lit("output/v/T.parquet").alias("output_root"), F.lit("20240101000000").alias("snapshot"),
+        F.lit("a b.csv").alias("identifier"), F.lit(True).alias("eligible"),
+    )
+    out = ingest_entries(entries, landing, layouts, str(tmp_path / "curated"), str(tmp_path / "run")).collect()
+    assert [(r.status, r.rows_written) for r in out] == [("ingested", 2)]
+    back = C.read_curated(spark, str(tmp_path / "curated" / "output" / "v" / "T.parquet"), [(1, "id", "int"), (2, "name", "string")])
+    assert sorted((r.id, r.name, r.identifier) for r in back.collect()) == [(1, "x, y", "a b.csv"), (2, "two\nlines", "a b.csv")]
