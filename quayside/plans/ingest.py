@@ -18,6 +18,7 @@ same partitions (``retry_stopped``).
 from __future__ import annotations
 
 import logging
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -43,6 +44,8 @@ LOG = logging.getLogger(__name__)
 INGESTED = "ingested"
 ERROR = "error"
 MAX_PARALLEL_WRITES = 16
+# Records per curated file a write aims for.
+ROWS_PER_FILE = 1_000_000
 
 ENTRY_COLUMNS = ("entry_id", "object_key", "dataset", "output_root", "snapshot", "identifier", "eligible")
 
@@ -93,7 +96,11 @@ def ingest_entries(
     staged_schema = T.StructType([f for f in records.schema.fields if f.name != "dataset"] + [records.schema["dataset"]])
     staged = spark.read.schema(staged_schema).parquet(staged_path)
 
-    targets = [(r.dataset, r.output_root) for r in staged.select("dataset", "output_root").distinct().collect()]
+    sizes = {
+        (r.dataset, r.output_root): r["count"]
+        for r in staged.groupBy("dataset", "output_root").count().collect()
+    }
+    targets = sorted(sizes)
     layout_of = layouts_for(layouts, {d for d, _ in targets})
     replace_keys = None
     if replace is not None:
@@ -104,7 +111,9 @@ def ingest_entries(
     def write_target(target: tuple[str, str]) -> bool:
         dataset, root = target
         try:
-            recs = staged.where((F.col("dataset") == dataset) & (F.col("output_root") == root))
+            recs = _laid_out(
+                staged.where((F.col("dataset") == dataset) & (F.col("output_root") == root)), sizes[target]
+            )
             path = C.root_path(curated_base, root)
             if replace_keys is None:
                 C.append_partitions(C.curated_rows(recs, layout_of[dataset]), path)
@@ -148,6 +157,20 @@ def ingest_entries(
     )
 
 
+def _laid_out(records: DataFrame, count: int) -> DataFrame:
+    """Arrange one root's records so each task writes few, large files.
+
+    A small root is written by one task. A larger one is range-partitioned on
+    ``(snapshot, identifier, entry_id, record_no)`` into tasks of about
+    ``ROWS_PER_FILE`` records: a curated partition's rows stay together, and a
+    partition holding a third of all rows is still split over many tasks.
+    """
+    n = max(1, math.ceil(count / ROWS_PER_FILE))
+    if n == 1:
+        return records.coalesce(1)
+    return records.repartitionByRange(n, "snapshot", "identifier", "entry_id", "record_no")
+
+
 def manifest_for(pending: DataFrame, ledger: DataFrame, snapshot_col: str = "table_snapshot") -> DataFrame:
     """Manifest entries of pending loads: dataset, output root, snapshot label,
     identifier, and the checks that settle a load before it is read."""
