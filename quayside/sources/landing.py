@@ -44,7 +44,18 @@ def content_of(landing: DataFrame, versions: DataFrame) -> DataFrame:
     which spreads a hot key's versions over many join keys.
     """
     v = broadcast_if_small(versions, max_rows=MAX_BROADCAST_VERSIONS, selection_only=False)
-    return landing.select("object_key", "object_modified", "content").join(v, ["object_key", "object_modified"], "inner")
+    files = landing.select("object_key", "object_modified", "content").join(v, ["object_key", "object_modified"], "inner")
+    return spread_if_narrow(files)
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin over the cluster's cores when the scan gives
+    fewer tasks than cores (a small store in one file), so parsing runs in
+    parallel. A large store scans in many splits and is left unshuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def current_content(landing: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
