@@ -76,28 +76,61 @@ class LedgerStore:
     """The load ledger: the original rows plus appended revisions.
 
     ``base``: the original ledger (revision 0), or None to start empty.
-    ``root``: folder for appended rows.
+    ``root``: folder for appended rows and compacted generations.
+
+    ``compact`` folds every revision into a new base generation under
+    ``root``; later appends go to a folder of their own, revision numbers
+    continue past the base, and a store opened on the same ``root`` (after a
+    restart) picks up the newest complete generation.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame | None, root: str):
         self.spark = spark
         self.base = base
         self.root = root
+        self.generation = 0
         self.appended_path = os.path.join(root, "ledger_revisions")
+        latest = self._latest_generation()
+        if latest is not None:
+            self._use_generation(latest)
+
+    def _generation_path(self, n: int) -> str:
+        return os.path.join(self.root, "ledger_generations", f"generation={n:06d}")
+
+    def _latest_generation(self) -> int | None:
+        folder = os.path.join(self.root, "ledger_generations")
+        if not path_exists(self.spark, folder):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("generation=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
+    def _use_generation(self, n: int) -> None:
+        self.generation = n
+        self.base = self.spark.read.schema(STORED_LEDGER_SCHEMA).parquet(self._generation_path(n))
+        self.appended_path = os.path.join(self.root, f"ledger_revisions_after_{n:06d}")
 
     def _appended(self) -> DataFrame | None:
         if not path_exists(self.spark, self.appended_path):
             return None
         return self.spark.read.schema(STORED_LEDGER_SCHEMA).parquet(self.appended_path)
 
+    def _stored_base(self) -> DataFrame | None:
+        if self.base is None:
+            return None
+        if self.generation:
+            return self.base
+        return _as_stored(self.base.withColumn("revision", F.lit(0)), STORED_LEDGER_SCHEMA)
+
     def all_rows(self) -> DataFrame:
-        """Every stored row, all revisions."""
-        parts = []
-        if self.base is not None:
-            parts.append(_as_stored(self.base.withColumn("revision", F.lit(0)), STORED_LEDGER_SCHEMA))
-        appended = self._appended()
-        if appended is not None:
-            parts.append(appended)
+        """Every stored row, all revisions since the last compaction."""
+        parts = [p for p in (self._stored_base(), self._appended()) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], STORED_LEDGER_SCHEMA)
         out = parts[0]
@@ -113,9 +146,20 @@ class LedgerStore:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows (registered loads or status revisions) under the next revision."""
-        stamped = rows.withColumn("revision", F.lit(_next_revision(self.spark, self.appended_path, STORED_LEDGER_SCHEMA)))
+        revision = _next_revision(self.spark, self.appended_path, STORED_LEDGER_SCHEMA)
+        if self.generation:
+            top = self.base.agg(F.max("revision")).first()[0]
+            revision = max(revision, (top or 0) + 1)
+        stamped = rows.withColumn("revision", F.lit(revision))
         _as_stored(stamped, STORED_LEDGER_SCHEMA).write.mode("append").parquet(self.appended_path)
 
+    def compact(self) -> None:
+        """Write each load's newest revision as the next base generation and
+        continue from it. A generation counts only once its write committed."""
+        n = self.generation + 1
+        self.current().write.mode("overwrite").parquet(self._generation_path(n))
+        self._use_generation(n)
+
 
 class RegistryStore:
     """The table registry: the original rows plus appended snapshot advances."""
