@@ -73,7 +73,12 @@ def declare_table(spark: SparkSession, table_name: str, path: str, layout: list[
     """Expose a curated root as a named partitioned table and make every written
     partition visible. Re-declaring replaces only the catalog entry; the files stay."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in curated_schema(layout).fields)
-    spark.sql(f"DROP TABLE IF EXISTS `{table_name}`")
+    if spark.catalog.tableExists(table_name):
+        existing = spark.catalog.getTable(table_name)
+        if (existing.tableType or "").upper() != "EXTERNAL":
+            # Dropping a managed table would delete its data; only declarations are replaced.
+            raise ValueError(f"{table_name} exists and is not an external table; not replacing it")
+        spark.sql(f"DROP TABLE `{table_name}`")
     spark.sql(
         f"CREATE TABLE `{table_name}` ({cols}) USING parquet "
         f"PARTITIONED BY ({', '.join(LINEAGE_COLUMNS)}) LOCATION '{path}'"
