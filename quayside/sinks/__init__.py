@@ -1,0 +1,2 @@
+"""Writers: append-only ledger and registry stores, curated Parquet and
+curated table declarations."""

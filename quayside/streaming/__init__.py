@@ -1,0 +1 @@
+"""Structured Streaming registration over upload notices or the landing listing."""
