@@ -69,8 +69,9 @@ def ingest_entries(
     """
     spark = entries.sparkSession
     datasets = broadcast_if_small(layouts.select("dataset").distinct().withColumn("_has_layout", F.lit(True)))
+    entry_keys = broadcast_if_small(entries.select("object_key").distinct(), selection_only=False)
     present = current_objects(landing.select("object_key", "object_modified", "object_size").join(
-        entries.select("object_key").distinct(), "object_key", "left_semi"
+        entry_keys, "object_key", "left_semi"
     )).select("object_key", F.col("object_modified").alias("_version"), F.lit(True).alias("_exists"))
     checked = (
         entries.join(datasets, "dataset", "left")
@@ -173,8 +174,12 @@ def _laid_out(records: DataFrame, count: int) -> DataFrame:
 
 def manifest_for(pending: DataFrame, ledger: DataFrame, snapshot_col: str = "table_snapshot") -> DataFrame:
     """Manifest entries of pending loads: dataset, output root, snapshot label,
-    identifier, and the checks that settle a load before it is read."""
-    newest = L.newest_version_per_key(ledger)
+    identifier, and the checks that settle a load before it is read.
+
+    Only the pending keys' history is aggregated: the ledger is filtered
+    map-side by those keys (broadcast after a size check)."""
+    pending_keys = broadcast_if_small(pending.select("object_key").distinct(), selection_only=False)
+    newest = L.newest_version_per_key(ledger.join(pending_keys, "object_key", "left_semi"))
     return (
         pending.join(newest, "object_key", "left")
         .select(
