@@ -26,12 +26,16 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of the given files on storage (a metadata call per file)."""
+    """Total size of the given files on storage (a metadata call per file).
+
+    ``paths`` are URIs as ``DataFrame.inputFiles`` gives them (percent-encoded),
+    so each is parsed as a URI, not as a plain path.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
     for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))
         total += path.getFileSystem(conf).getFileStatus(path).getLen()
     return total
 
@@ -50,8 +54,13 @@ def broadcast_if_small(
     when the inputs are large, at most ``max_rows + 1`` rows are counted.
     """
     files = df.inputFiles()
-    if selection_only and files and input_bytes(df.sparkSession, files) <= max_input_bytes:
-        return F.broadcast(df)
+    if selection_only and files:
+        try:
+            small = input_bytes(df.sparkSession, files) <= max_input_bytes
+        except Exception:
+            small = False  # sizes unknown: prove the bound by counting instead
+        if small:
+            return F.broadcast(df)
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df

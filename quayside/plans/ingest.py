@@ -69,7 +69,8 @@ def ingest_entries(
     """
     spark = entries.sparkSession
     datasets = broadcast_if_small(layouts.select("dataset").distinct().withColumn("_has_layout", F.lit(True)))
-    entry_keys = broadcast_if_small(entries.select("object_key").distinct(), selection_only=False)
+    # Entries are a written manifest, so their keys are a selection of small files.
+    entry_keys = broadcast_if_small(entries.select("object_key").distinct())
     present = current_objects(landing.select("object_key", "object_modified", "object_size").join(
         entry_keys, "object_key", "left_semi"
     )).select("object_key", F.col("object_modified").alias("_version"), F.lit(True).alias("_exists"))
