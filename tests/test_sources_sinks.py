@@ -101,3 +101,17 @@ def test_ingest_from_a_landing_folder(spark, tmp_path):
     assert [(r.status, r.rows_written) for r in out] == [("ingested", 2)]
     back = C.read_curated(spark, str(tmp_path / "curated" / "output" / "v" / "T.parquet"), [(1, "id", "int"), (2, "name", "string")])
     assert sorted((r.id, r.name, r.identifier) for r in back.collect()) == [(1, "x, y", "a b.csv"), (2, "two\nlines", "a b.csv")]
+
+
+def test_declaring_never_drops_a_managed_table(spark, tmp_path):
+    import pytest
+
+    name = "springboard__made_up_managed"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} (id int) USING parquet")
+    try:
+        with pytest.raises(ValueError):
+            C.declare_table(spark, name, str(tmp_path / "root"), [(1, "id", "int")])
+        assert spark.catalog.tableExists(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
