@@ -1,11 +1,11 @@
 """Dense positions in a total order, computed without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here the rows are range-partitioned on the order, sorted within partitions,
-and numbered locally with ``monotonically_increasing_id`` (partition index in
-the high bits, position in the low bits). Per-partition counts, one row per
-partition, give each partition its offset; they are the only thing joined
-back, and their size is bounded by the partition count.
+Here the rows are range-partitioned on the order, sorted within partitions and
+numbered there. Spark samples the range bounds anew whenever it repeats such a
+shuffle, so the rows are written once and everything else is read from that
+table. Per-partition counts give each partition its offset; they are the only
+thing joined back, and their number is bounded by the partitions.
 """
 
 from __future__ import annotations
@@ -15,89 +15,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = 33
+from quayside.sinks.stores import new_run_folder, write_and_reread
 
+_LOW_BITS = 33
 
-def ordered_index(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    index_col: str = "position",
-    partition_by: Sequence[str] = (),
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``index_col``: the 1-based position of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique column). With
-    ``partition_by`` the position restarts within each group, and groups are
-    spread over range partitions like any other key, so a group holding a
-    third of all rows is split across many tasks.
-    """
-    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
-    )
-    group_cols = list(partition_by)
-    # Rows of each (partition, group) pair and where the pair starts in the partition.
-    counts = ranged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
-    )
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_pid", *group_cols, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    out = ranged.join(F.broadcast(offsets), ["_pid", *group_cols], "inner").withColumn(
-        index_col, F.col("_offset") + F.col("_local") - F.col("_first") + F.lit(1)
+def written_in_order(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """``df`` dealt out by ranges of ``keys`` and written, with ``_pid``, the number of a
+    row's range, and ``_local``, its position there from 0."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    written = write_and_reread(ranged, f"{new_run_folder(df.sparkSession, 'ordered')}/rows")
+    low = F.lit((1 << _LOW_BITS) - 1)
+    return written.select(
+        *df.columns, F.shiftright("_mid", _LOW_BITS).alias("_pid"), F.col("_mid").bitwiseAND(low).alias("_local")
     )
-    return out.drop("_mid", "_pid", "_local", "_first", "_offset")
 
 
-def ordered_running_sum(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    value: Column | str,
-    partition_by: Sequence[str] = (),
-    index_col: str = "_i",
-    before_col: str = "_before",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``index_col`` (0-based position within the group in ``order``) and
-    ``before_col`` (sum of ``value`` over the group's earlier rows).
-
-    Rows are range-partitioned on ``partition_by + order``; each partition is
-    summed locally (a window over the partition's own rows), and per-partition
-    totals, one row per partition and group, give the offsets.
-    """
-    keys = [F.col(c) for c in partition_by] + [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(value) if isinstance(value, str) else value
-    group_cols = list(partition_by)
-    ranged = (
-        df.withColumn("_v", v.cast("bigint"))
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOW_BITS))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
-    )
-    local = Window.partitionBy("_pid", *group_cols).orderBy("_local")
-    scanned = ranged.withColumn("_lidx", F.row_number().over(local) - 1).withColumn(
-        "_lsum", F.coalesce(F.sum("_v").over(local.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    totals = scanned.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"))
-    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_pid",
-        *group_cols,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off_n"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off_s"),
-    )
-    out = scanned.join(F.broadcast(offsets), ["_pid", *group_cols], "inner")
-    out = out.withColumn(index_col, F.col("_off_n") + F.col("_lidx")).withColumn(
-        before_col, F.col("_off_s") + F.col("_lsum")
-    )
-    return out.drop("_v", "_mid", "_pid", "_local", "_lidx", "_lsum", "_off_n", "_off_s")
+def ordered_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "position") -> DataFrame:
+    """Add ``index_col``: the 1-based position of each row in ``order``, a total order
+    (end it with a unique column)."""
+    ranged = written_in_order(df, order)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition.
+    offsets = ranged.groupBy("_pid").count().select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(index_col, F.col("_offset") + F.col("_local") + 1)
+    return out.drop("_pid", "_local", "_offset")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An integer field: optional sign, ASCII digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 # Names that lineage stamping owns; a payload column of either name is replaced.
 LINEAGE_COLUMNS = ("snapshot", "identifier")
 SPARK_TYPES = {"int": T.IntegerType(), "string": T.StringType()}
@@ -94,6 +94,14 @@ def curated_schema(layout: list[tuple[int, str, str]]) -> T.StructType:
     return T.StructType(fields + [T.StructField(c, T.StringType()) for c in LINEAGE_COLUMNS])
 
 
+def record_problem(fields: str = "fields") -> Column:
+    """Why a record doesn't fit its layout, null if it does: ``field_count`` or ``bad_int``.
+
+    Needs the layout's ``column_count`` and ``int_ordinals`` beside the fields."""
+    bad_int = F.exists("int_ordinals", lambda o: is_bad_int(F.try_element_at(F.col(fields), o)))
+    return F.when(F.size(fields) != F.col("column_count"), F.lit("field_count")).when(bad_int, F.lit("bad_int"))
+
+
 def layout_summary(layouts: DataFrame) -> DataFrame:
     """Per dataset: ``column_count`` and ``int_ordinals`` (positions of int columns)."""
     distinct = layouts.select("dataset", "ordinal", "column_name", "column_type").distinct()

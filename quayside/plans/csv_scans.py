@@ -12,11 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.keys import dataset_name
+from quayside.functions.keys import base_name, dataset_name, output_root, snapshot_label
 from quayside.functions.sizing import broadcast_if_small
 from quayside.operators import typing as TY
 from quayside.operators.routing import route_keys
-from quayside.sinks.stores import new_run_folder
+from quayside.plans.ingest import ingest_entries
+from quayside.sinks.stores import new_run_folder, write_and_reread
 from quayside.sources.csv_records import file_headers, file_records
 from quayside.sources.landing import content_of, current_objects
 from quayside.sources.tables import LandingTables
@@ -122,28 +123,16 @@ def validate_file_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def bad_records(t: LandingTables) -> DataFrame:
-    """Records whose field count differs from the layout, or whose declared
-    int field is not a valid integer: ``object_key, record_no, fields, problem, raw``."""
-    files = routed_files(t).select("object_key", "dataset", "content")
-    records = file_records(files)
-    summary = broadcast_if_small(TY.layout_summary(t.layouts()))
-    checked = records.join(summary, "dataset", "inner")
-    n = F.size("fields")
-    bad_int = F.exists("int_ordinals", lambda o: TY.is_bad_int(F.try_element_at(F.col("fields"), o)))
-    problem = F.when(n != F.col("column_count"), F.lit("field_count")).when(bad_int, F.lit("bad_int"))
-    flagged = checked.withColumn("problem", problem).withColumn("field_count", n.cast("int"))
-    return flagged.where(F.col("problem").isNotNull()).select(
-        "object_key", "record_no", F.col("field_count").alias("fields"), "problem", "raw"
-    )
-
-
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write malformed records, with their raw text, to a quarantine table and
-    return them. Good records are untouched and go on to ingestion."""
-    t = LandingTables(spark, source_dir)
-    folder = new_run_folder(spark, "quarantine")
-    path = os.path.join(folder, "quarantined_records")
-    bad_records(t).write.mode("overwrite").parquet(path)
-    quarantined = spark.read.parquet(path)
-    return quarantined.select("object_key", "record_no", "fields", "problem")
+    """Ingest the well-formed records of all current files into the run's curated folder,
+    write the others with their raw text to its quarantine, and return the latter."""
+    t, folder = LandingTables(spark, source_dir), new_run_folder(spark, "quarantine")
+    tables = broadcast_if_small(t.registry().select("table_id", "prefix", snapshot_label("snapshot").alias("snapshot")))
+    entries = routed_files(t, with_content=False).join(tables, "table_id").select(
+        F.col("object_key").alias("entry_id"), "object_key", "dataset", output_root("prefix", "is_cdc").alias("output_root"),
+        "snapshot", base_name("object_key").alias("identifier"), F.lit(True).alias("eligible"),
+    )
+    entries = write_and_reread(entries, os.path.join(folder, "current_files"))
+    bad = os.path.join(folder, "quarantined_records")
+    ingest_entries(entries, t.landing(), t.layouts(), os.path.join(folder, "curated"), folder, quarantine=bad)
+    return spark.read.parquet(bad).select("object_key", "record_no", "fields", "problem")

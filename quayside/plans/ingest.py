@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from quayside.functions.keys import base_name, dataset_name, is_hidden_name, output_root, snapshot_label
 from quayside.functions.sizing import broadcast_if_small
 from quayside.operators import ledger as L
-from quayside.operators.typing import layouts_for
+from quayside.operators.typing import layout_summary, layouts_for, record_problem
 from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sinks import curated as C
 from quayside.sinks.stores import LedgerStore, new_run_folder, write_and_reread
@@ -58,6 +58,7 @@ def ingest_entries(
     run_folder: str,
     replace: DataFrame | None = None,
     max_parallel: int = MAX_PARALLEL_WRITES,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Ingest a manifest and return one row per entry with ``status``
     (``ingested`` or ``error``) and ``rows_written``.
@@ -66,6 +67,8 @@ def ingest_entries(
     caller has already rejected. An entry also fails when its dataset has no
     layout or its key has no object. ``replace`` (optional) lists partitions
     ``output_root, snapshot, identifier`` to overwrite instead of append.
+    With ``quarantine``, records that don't fit their layout are written to that
+    folder with their raw text instead, and don't count in ``rows_written``.
     """
     spark = entries.sparkSession
     datasets = broadcast_if_small(layouts.select("dataset").distinct().withColumn("_has_layout", F.lit(True)))
@@ -93,10 +96,21 @@ def ingest_entries(
         ),
     ).drop("object_modified")
     staged_path = os.path.join(run_folder, "staged_records")
-    records = file_records(files).drop("raw")
+    records = file_records(files)
+    if quarantine is None:
+        records = records.drop("raw").withColumn("problem", F.lit(None).cast("string"))
+    else:
+        summary = F.broadcast(layout_summary(layouts).drop("column_names"))  # one row per declared layout
+        records = records.join(summary, "dataset").withColumn("problem", record_problem())
+        records = records.withColumn("raw", F.when(F.col("problem").isNotNull(), F.col("raw"))).drop("column_count", "int_ordinals")
     records.write.mode("overwrite").partitionBy("dataset").parquet(staged_path)
     staged_schema = T.StructType([f for f in records.schema.fields if f.name != "dataset"] + [records.schema["dataset"]])
     staged = spark.read.schema(staged_schema).parquet(staged_path)
+    if quarantine is not None:
+        staged.where(F.col("problem").isNotNull()).select(
+            "entry_id", "object_key", "record_no", F.size("fields").alias("fields"), "problem", "raw"
+        ).write.mode("overwrite").parquet(quarantine)
+    staged = staged.where(F.col("problem").isNull())
 
     sizes = {
         (r.dataset, r.output_root): r["count"]
@@ -110,7 +124,7 @@ def ingest_entries(
             replace.select("output_root", "snapshot", "identifier").distinct().withColumn("_replace", F.lit(True))
         )
 
-    def write_target(target: tuple[str, str]) -> bool:
+    def write_target(target: tuple[str, str], written_before: list[str]) -> bool:
         dataset, root = target
         try:
             recs = _laid_out(
@@ -120,7 +134,12 @@ def ingest_entries(
             if replace_keys is None:
                 C.append_partitions(C.curated_rows(recs, layout_of[dataset]), path)
             else:
-                tagged = recs.join(replace_keys, ["output_root", "snapshot", "identifier"], "left")
+                # What another dataset of this root has just written is added to, not replaced.
+                others = staged.where((F.col("output_root") == root) & F.col("dataset").isin(written_before))
+                own_keys = replace_keys.join(
+                    others.select("output_root", "snapshot", "identifier").distinct(), ["output_root", "snapshot", "identifier"], "left_anti"
+                )
+                tagged = recs.join(own_keys, ["output_root", "snapshot", "identifier"], "left")
                 swap = tagged.where(F.col("_replace").isNotNull())
                 keep = tagged.where(F.col("_replace").isNull())
                 C.replace_partitions(C.curated_rows(swap, layout_of[dataset]), path)
@@ -138,7 +157,7 @@ def ingest_entries(
         by_root.setdefault(root, []).append((dataset, root))
 
     def write_root(group: list[tuple[str, str]]) -> list[tuple[str, str]]:
-        return [t for t in group if not write_target(t)]
+        return [t for i, t in enumerate(group) if not write_target(t, [dataset for dataset, _ in group[:i]])]
 
     failed: list[tuple[str, str]] = []
     if by_root:
@@ -233,6 +252,7 @@ def complete(
     run_folder: str,
     as_of: datetime,
     replace: DataFrame | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Ingest a dispatched manifest and append each load's final status.
 
@@ -240,7 +260,8 @@ def complete(
     rows_written`` with status ``ingested``, ``superseded`` or ``ingesting_error``.
     """
     results = ingest_entries(
-        manifest.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, os.path.join(run_folder, "ingest"), replace
+        manifest.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, os.path.join(run_folder, "ingest"), replace,
+        quarantine=quarantine,
     )
     final = manifest.select("load_id", "entry_id", "superseded").join(
         results.select("entry_id", "status", "rows_written", "dataset", "output_root", "snapshot", "identifier"),
@@ -341,6 +362,58 @@ def ingest_manifest(spark: SparkSession, source_dir: str, as_of: datetime = WIND
     return results
 
 
+def ingest_with_quarantine(spark: SparkSession, source_dir: str, as_of: datetime = WINDOW_CLOSE) -> DataFrame:
+    """Ingest every pending load's well-formed records and quarantine the others with
+    their raw text; one row per ingested load with the number of each."""
+    t, run = LandingTables(spark, source_dir), new_run_folder(spark, "ingest")
+    ledger, quarantine = LedgerStore(spark, t.ledger(), run), os.path.join(run, "quarantine")
+    manifest = dispatch_pending(t, ledger, run, as_of)
+    results = complete(t, ledger, manifest, os.path.join(run, "curated"), run, as_of, quarantine=quarantine)
+    bad = spark.read.parquet(quarantine).groupBy(F.col("entry_id").cast("bigint").alias("load_id")).agg(F.count("*").alias("bad_rows"))
+    return results.where(F.col("status") == L.INGESTED).join(bad, "load_id", "left").select(
+        "load_id", "output_root", "snapshot", "identifier", F.col("rows_written").alias("good_rows"),
+        F.coalesce("bad_rows", F.lit(0)).alias("bad_rows"),
+    )
+
+
+def requested_manifest(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Manifest entries of the loads that job requests name, with their ``request_id``.
+
+    A load that the ledger knows a newer version of is superseded, whoever requested that."""
+    entries = request_entries(requests).withColumn("load_id", F.col("load_id").try_cast("bigint"))
+    entries = entries.join(ledger.select("load_id", "object_modified"), "load_id")
+    keys = broadcast_if_small(entries.select(F.col("load_s3_key").alias("object_key")).distinct(), selection_only=False)
+    newest = L.newest_version_per_key(ledger.join(keys, "object_key", "left_semi"))
+    named = entries.withColumnRenamed("load_s3_key", "object_key").join(newest, "object_key", "left")
+    return named.select(
+        "request_id",
+        "load_id",
+        "object_key",
+        F.col("load_id").cast("string").alias("entry_id"),
+        dataset_name("name", "load_is_cdc").alias("dataset"),
+        output_root("s3_prefix", "load_is_cdc").alias("output_root"),
+        "snapshot",
+        base_name("object_key").alias("identifier"),
+        F.coalesce(F.col("object_modified") < F.col("newest_modified"), F.lit(False)).alias("superseded"),
+    ).withColumn("eligible", ~F.col("superseded") & ~is_hidden_name("object_key"))
+
+
+def ingest_requested(
+    requests: DataFrame, t: LandingTables, ledger: LedgerStore, curated_base: str, run_folder: str, as_of: datetime
+) -> DataFrame:
+    """Run job requests (``request_id, submitted_at, env, input``) and store each load's
+    final status; returns the results with their ``request_id``. If the run can't start
+    or breaks off, its loads are stored as ``ingesting_error``."""
+    manifest = write_and_reread(requested_manifest(requests, ledger.current()), os.path.join(run_folder, "manifest"))
+    try:
+        results = complete(t, ledger, manifest, curated_base, run_folder, as_of)
+    except Exception:
+        failed = manifest.select("load_id", F.col("snapshot").alias("output_snapshot"))
+        ledger.append(_ledger_update(failed, ledger.current(), F.lit(L.INGESTING_ERROR), as_of))
+        raise
+    return results.join(manifest.select("load_id", "request_id"), "load_id")
+
+
 def ingest_requests(requests: DataFrame, t: LandingTables, curated_base: str, run_folder: str) -> DataFrame:
     """Run the ingest entry point on job requests as delivered (JSON arguments).
 

@@ -40,7 +40,7 @@ def requested_loads(requests: DataFrame) -> DataFrame:
     """``load_id, requested_at``: each requested load and the latest submission naming it."""
     return (
         request_entries(requests)
-        .select(F.col("load_id").cast("bigint").alias("load_id"), "submitted_at")
+        .select(F.col("load_id").try_cast("bigint").alias("load_id"), "submitted_at")
         .groupBy("load_id")
         .agg(F.max("submitted_at").alias("requested_at"))
     )
@@ -80,7 +80,7 @@ def request_ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     whether every entry's key matches the ledger's."""
     t = LandingTables(spark, source_dir)
     entries = request_entries(t.requests()).select(
-        F.col("load_id").cast("bigint").alias("load_id"), "request_id", "load_s3_key"
+        F.col("load_id").try_cast("bigint").alias("load_id"), "request_id", "load_s3_key"
     )
     ledger = t.ledger().select("load_id", F.col("status").alias("ledger_status"), "object_key")
     joined = entries.join(ledger, "load_id", "left")

@@ -49,6 +49,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely; a stopped write leaves a folder too."""
+    return path_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def write_and_reread(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return a scan of it: lineage is cut and the
     result is computed once however many times it is used."""

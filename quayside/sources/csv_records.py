@@ -18,11 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A record: runs of characters other than quotes and line breaks, or quoted
-# sections (which may span line breaks); an unterminated quote runs to the end.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?)++'
-# A field after a leading comma: a quoted section with doubled quotes, or plain text.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"?|[^,]*+)'
+# Plain text of a field: a carriage return belongs to it unless it ends the line.
+_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# A field. Only a quote at its start opens a quoted section, which may hold line breaks
+# and doubled quotes; an unterminated one runs to the end. Text may follow the section.
+_FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+"?)?+{_TEXT}'
+# A record: a line that isn't blank, or several where quoted fields span them.
+RECORD_PATTERN = rf"(?=[^\r\n]|\r(?!\n)){_FIELD}(?:,{_FIELD})*+"
+# A field after a leading comma.
+FIELD_PATTERN = rf",({_FIELD})"
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 # Byte-order mark some writers put before the first header field.
 BOM = "\ufeff"
 
@@ -39,9 +44,10 @@ def split_records(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Value of one raw field: outer quotes removed and ``""`` turned into ``"``."""
-    inner = F.regexp_replace(F.regexp_replace(field, '^"', ""), '"$', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Value of one raw field: a quoted section without its quotes and with ``""`` turned
+    into ``"``, then any text behind it."""
+    inner = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _QUOTED, 2))).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

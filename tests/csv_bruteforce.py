@@ -10,7 +10,7 @@ from compare import duckdb_over
 from quayside.plans.landing_reports import CURRENT_SQL
 from quayside.plans.routing_reports import SAFE_ROUTE_SQL
 
-INT_RE = re.compile(r"^[+-]?[0-9]+$")
+INT_RE = re.compile(r"[+-]?[0-9]+\Z")
 
 
 def records(content: bytes) -> list[list[str]]:

@@ -1,40 +1,56 @@
-"""Applying change records, against a brute-force replay."""
+"""Applying change records, against a brute-force replay and a small case."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import csv_bruteforce as ref
+from compare import duckdb_over
 from quayside.plans import cdc
+from quayside.plans.routing_reports import ASSIGN_LOAD_SNAPSHOTS_SQL
 
 
 def test_current_rows_match_replay(spark, sf001):
-    import duckdb
-
-    modified = dict(
-        duckdb.connect().execute(
-            f"SELECT object_key, max(object_modified) FROM read_parquet('{sf001}/landing_files.parquet') GROUP BY 1"
-        ).fetchall()
-    )
+    landed = duckdb_over(sf001).execute(f"SELECT object_key, object_modified, snapshot FROM ({ASSIGN_LOAD_SNAPSHOTS_SQL})").fetchall()
+    newest = {}
+    for key, at, snapshot in landed:
+        newest[key] = max(newest.get(key, (at, snapshot)), (at, snapshot))
     best = {}
     for key, _, table_id, is_cdc, _, content in ref.routed_files(sf001):
+        at, snapshot = newest[key]
         for no, rec in enumerate(ref.records(content), start=1):
-            if is_cdc:
-                ent = ref.as_int(rec[3] if len(rec) > 3 else None)
-                rank = (1, rec[0] if rec and rec[0] != "" else "", modified[key], no)
-                oper = rec[1] if len(rec) > 1 and rec[1] != "" else None
-                values = tuple(rec[3:])
-            else:
-                ent = ref.as_int(rec[0] if rec else None)
-                rank = (0, "", modified[key], no)
-                oper, values = None, tuple(rec)
-            if ent is None:
-                continue
-            k = (table_id, ent)
-            if k not in best or rank > best[k][0]:
-                best[k] = (rank, oper, values)
+            own = rec[3:] if is_cdc else rec
+            entity = own[0] if own and own[0] != "" else None
+            seq = rec[0] if is_cdc and rec else ""
+            oper = rec[1] if is_cdc and len(rec) > 1 and rec[1] != "" else None
+            group = (table_id, entity, None if entity is not None else (key, no))
+            rank = (snapshot, int(is_cdc), seq, at, no)
+            if group not in best or rank > best[group][0]:
+                best[group] = (rank, oper, tuple(own))
     expected = sorted(
-        (t, e, "base" if r[0] == 0 else "change", r[1] if r[0] == 1 else None, v)
-        for (t, e), (r, o, v) in best.items()
-        if o != "D"
+        (table, entity or "", "change" if rank[1] else "base", rank[2] if rank[1] else "", values)
+        for (table, entity, _), (rank, oper, values) in best.items()
+        if oper != "D"
     )
-    got = sorted((r.table_id, r.entity_id, r.source, r.seq, tuple(r["values"])) for r in cdc.apply_cdc_changes(spark, sf001).collect())
+    rows = cdc.apply_cdc_changes(spark, sf001).collect()
+    got = sorted((r.table_id, r.entity_id or "", r.source, r.seq or "", tuple(r["values"])) for r in rows)
     assert got == expected
+
+
+def test_changes_apply_within_and_after_their_snapshot(spark):
+    # deliveries made up for the test
+    early, late = datetime(2024, 3, 1), datetime(2024, 3, 5)
+    full, change = b"id,v\n%b\n", b"seq,oper,timestamp,id,v\n%b\n"
+    files = [
+        ("change-1", early, True, early, change % b"9,U,t,1,old\n8,D,t,2,x\n7,U,t,3,changed"),
+        ("full-1", early, False, early, full % b"1,a\n2,b\n3,c\nX-4,text id\n,no id"),
+        ("full-2", late, False, late, full % b"1,new\n2,back"),
+    ]
+    df = spark.createDataFrame(
+        [(k, at, 1, is_cdc, s, bytearray(c)) for k, at, is_cdc, s, c in files],
+        "object_key string, object_modified timestamp_ntz, table_id int, is_cdc boolean, snapshot timestamp_ntz, content binary",
+    )
+    got = {(r.entity_id, r.source, r["values"][1]) for r in cdc.current_rows(df).collect()}
+    assert got == {
+        ("1", "base", "new"), ("2", "base", "back"), ("3", "change", "changed"), ("X-4", "base", "text id"), (None, "base", "no id")
+    }

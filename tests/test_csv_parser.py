@@ -70,3 +70,20 @@ def test_records_match_python_csv(spark, files):
         # Python's reader turns an empty quoted record "" into [''] and so does ours
         assert heads[key] == (expected[0] if expected else [])
         assert sorted(got.get(key, [])) == [(n, rec) for n, rec in enumerate(expected[1:], start=1)]
+
+
+def test_quotes_open_a_field_only_at_its_start(spark):
+    # hand-written bytes, deliberately odd for the test
+    content = b'a,b\n1,5" pipe\n2,"ab"cd\n3,"line\nbreak ""q"""\n\n"4\n",x\ry\n5,"'
+    df = spark.createDataFrame([("k", bytearray(content))], "object_key string, content binary")
+    rows = {r.record_no: list(r.fields) for r in file_records(df).collect()}
+    assert rows == {1: ["1", '5" pipe'], 2: ["2", "abcd"], 3: ["3", 'line\nbreak "q"'], 4: ["4\n", "x\ry"], 5: ["5", ""]}
+
+
+def test_an_int_has_no_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.typing import as_int
+
+    df = spark.createDataFrame([("12\n",), ("12",), ("-7",), (" 1",), ("2147483648",)], "v string")
+    assert [r[0] for r in df.select(as_int(F.col("v"))).collect()] == [None, 12, -7, None, None]

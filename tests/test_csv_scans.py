@@ -92,3 +92,40 @@ def test_quarantine_bad_rows(spark, source):
             elif any(t == "int" and rec[o - 1] != "" and ref.as_int(rec[o - 1]) is None for o, _, t in cols):
                 expected.append((key, no, len(rec), "bad_int"))
     assert _sorted(spark_rows(CS.quarantine_bad_rows(spark, source))) == _sorted(expected)
+
+
+def test_quarantine_keeps_raw_text_and_good_records_are_ingested(spark, sf0001):
+    from quayside.plans import ingest as IG
+
+    split = {r.load_id: r for r in IG.ingest_with_quarantine(spark, sf0001).collect()}
+    whole = {r.load_id: r for r in IG.ingest_manifest(spark, sf0001).collect() if r.status == "ingested"}
+    assert {k: r.good_rows + r.bad_rows for k, r in split.items()} == {k: r.rows_written for k, r in whole.items()}
+    assert sum(r.bad_rows for r in split.values()) > 0
+
+
+def test_quarantined_records_and_curated_rows_make_up_a_file(spark, tmp_path):
+    import os
+
+    from quayside.plans.ingest import ENTRY_COLUMNS, ingest_entries
+
+    # a small delivery made up for the test
+    content = b'id,name\n1,ann\nx,"bob, jr"\n2,cid,extra\n3,dee\n'
+    landing = spark.createDataFrame(
+        [("incoming/t/f.csv", bytearray(content), len(content))], "object_key string, content binary, object_size long"
+    ).selectExpr("object_key", "timestamp_ntz'2024-03-30 00:00:00' AS object_modified", "object_size", "content")
+    layouts = spark.createDataFrame(
+        [("d", 1, "id", "int"), ("d", 2, "name", "string")], "dataset string, ordinal int, column_name string, column_type string"
+    )
+    entries = spark.createDataFrame(
+        [("1", "incoming/t/f.csv", "d", "t", "20240330000000", "f", True)],
+        "entry_id string, object_key string, dataset string, output_root string, snapshot string, identifier string, eligible boolean",
+    )
+    assert tuple(entries.columns) == ENTRY_COLUMNS
+    curated, bad = str(tmp_path / "curated"), str(tmp_path / "bad")
+    result = ingest_entries(entries, landing, layouts, curated, str(tmp_path / "run"), quarantine=bad).collect()
+    assert [(r.status, r.rows_written) for r in result] == [("ingested", 2)]
+    assert sorted((r.record_no, r.problem, r.raw) for r in spark.read.parquet(bad).collect()) == [
+        (2, "bad_int", 'x,"bob, jr"'), (3, "field_count", "2,cid,extra")
+    ]
+    rows = spark.read.option("basePath", os.path.join(curated, "t")).parquet(os.path.join(curated, "t"))
+    assert sorted((r.id, r.name) for r in rows.collect()) == [(1, "ann"), (3, "dee")]

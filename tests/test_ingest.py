@@ -179,3 +179,20 @@ def test_curated_partition_scan(spark, sf001):
                 e[2] = (e[2] or 0) + n
     got = {(r.output_root, r.snapshot): (r.rows, r.identifiers, r.first_sum) for r in CR.curated_partition_scan(spark, sf001).collect()}
     assert got == {k: (v[0], len(v[1]), v[2]) for k, v in exp.items()}
+
+
+def test_from_notices_to_declared_tables(spark, sf0001):
+    import os
+
+    from quayside.plans.end_to_end import landing_to_curated
+    from quayside.sinks.stores import LedgerStore, new_run_folder
+    from quayside.sources.tables import LandingTables
+
+    t, run = LandingTables(spark, sf0001), new_run_folder(spark, "end-to-end-test")
+    rows = landing_to_curated(t, run, declare=False).collect()
+    assert rows and len({(r.output_root, r.snapshot, r.identifier) for r in rows}) == len(rows)
+    for r in rows[:5]:
+        written = spark.read.parquet(os.path.join(run, "curated", r.output_root, f"snapshot={r.snapshot}"))
+        assert written.where(written.identifier.cast("string") == r.identifier).count() == r.rows
+    states = {r.status for r in LedgerStore(spark, t.ledger(), run).current().where("revision > 0").collect()}
+    assert states <= {"ready", "ingested", "superseded", "ingesting_error"}
