@@ -67,28 +67,40 @@ def best_fit_plan(counts: dict[int, int], sequence_length: int) -> dict[int, lis
     spaces: list[int] = []
     plan: dict[int, list[tuple[int, int, int]]] = {}
     opened = 0
+
+    def release(space: int, first: int, n: int) -> None:
+        if space and n:
+            if space not in free:
+                free[space] = deque()
+                bisect.insort(spaces, space)
+            free[space].append((first, n))
+
     for length in sorted(counts, reverse=True):
         rank, left, runs = 0, counts[length], []
         while left:
             at = bisect.bisect_left(spaces, length)
             if at == len(spaces):
-                space, first, n = sequence_length, opened, left
+                space, first, n = sequence_length, opened, -(-left // (sequence_length // length))
                 opened += n
             else:
                 space = spaces[at]
                 first, n = free[space].popleft()
-                if n > left:
-                    free[space].appendleft((first + left, n - left))
-                    n = left
-                elif not free[space]:
+                if not free[space]:
                     del free[space], spaces[at]
-            runs.append((rank, first, sequence_length - space))
-            rank, left = rank + n, left - n
-            if rest := space - length:
-                if rest not in free:
-                    free[rest] = deque()
-                    bisect.insort(spaces, rest)
-                free[rest].append((first, n))
+            # A space stays the best fit until no further piece of this length fits.
+            each = space // length
+            filled, more = min(n, left // each), 0
+            if filled < n:
+                more = left - filled * each  # pieces for one more sequence, which they don't fill
+            for sequences, start, pieces in ((filled, first, each), (1, first + filled, more)):
+                for nth in range(pieces if sequences else 0):
+                    runs.append((rank, start, sequence_length - space + nth * length))
+                    rank, left = rank + sequences, left - sequences
+            release(space - each * length, first, filled)
+            if more:
+                release(space - more * length, first + filled, 1)
+            untouched = filled + bool(more)
+            release(space, first + untouched, n - untouched)
         plan[length] = runs
     return plan
 
