@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quayside.sinks.stores import new_run_folder, write_and_reread
 
 DIMENSIONS = 8
-LEAF_ROWS = 128
+LEAF_ROWS = 512
 SAMPLE_ROWS = 20_000
 MOST_CELLS = 4096
 
@@ -96,6 +96,10 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, space: Space, k: int,
     points = space.project(original)
     leaves = _cut(points, np.arange(len(ids)), -(-len(ids) // LEAF_ROWS))
     low, high = (np.array([f(points[leaf], axis=0) for leaf in leaves]) for f in (np.min, np.max))
+    # In the order of the leaves, each leaf is a slice.
+    ends = np.cumsum([len(leaf) for leaf in leaves])
+    order = np.concatenate(leaves)
+    ids, original = ids[order], original[order]
     wanted, vectors_of = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
     lengthened = space.as_query(vectors_of)
     projected = lengthened @ space.projection
@@ -108,8 +112,14 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, space: Space, k: int,
             for leaf in order:
                 if away[row - at, leaf] > stop * bound:
                     break
-                rows = leaves[leaf]
+                rows = np.arange(ends[leaf] - len(leaves[leaf]), ends[leaf])
+                if len(best) == k:
+                    # A fast product, off by rounding alone, tells which rows can be among the k nearest.
+                    rough = original[rows[0] : rows[-1] + 1] @ vectors_of[row]
+                    rows = rows[rough >= best[-1] - 1e-9 * space.length * norms[row]]
                 rows = rows[ids[rows] != wanted[row]]
+                if not len(rows):
+                    continue
                 best_ids = np.concatenate((best_ids, ids[rows]))
                 best = np.concatenate((best, (original[rows] * vectors_of[row]).sum(axis=1)))
                 keep = np.lexsort((best_ids, -best))[:k]
