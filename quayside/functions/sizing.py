@@ -10,7 +10,7 @@ back to a shuffled join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (registry, layouts, marker sets) that is broadcast by hint.
@@ -25,19 +25,9 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total size of the given files on storage (a metadata call per file).
-
-    ``paths`` are URIs as ``DataFrame.inputFiles`` gives them (percent-encoded),
-    so each is parsed as a URI, not as a plain path.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(p))
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's size of ``df``: for a selection of files, at most their total size on storage."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def broadcast_if_small(
@@ -53,14 +43,8 @@ def broadcast_if_small(
     them), small input files prove the bound without a job. Otherwise, or
     when the inputs are large, at most ``max_rows + 1`` rows are counted.
     """
-    files = df.inputFiles()
-    if selection_only and files:
-        try:
-            small = input_bytes(df.sparkSession, files) <= max_input_bytes
-        except Exception:
-            small = False  # sizes unknown: prove the bound by counting instead
-        if small:
-            return F.broadcast(df)
+    if selection_only and estimated_bytes(df) <= max_input_bytes:
+        return F.broadcast(df)
     if row_count_at_most(df, max_rows):
         return F.broadcast(df)
     return df

@@ -41,3 +41,15 @@ def ordered_index(df: DataFrame, order: Sequence[Column | str], index_col: str =
     offsets = ranged.groupBy("_pid").count().select("_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     out = ranged.join(F.broadcast(offsets), "_pid").withColumn(index_col, F.col("_offset") + F.col("_local") + 1)
     return out.drop("_pid", "_local", "_offset")
+
+
+def with_next(df: DataFrame, order: Sequence[str], values: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: a struct of the ``values`` of the next row in ``order``, a total order;
+    null for the last row."""
+    ranged = written_in_order(df, order)
+    row = F.struct(*values)
+    # The row after a range's last one begins the next range; one row for each partition.
+    heads = ranged.where(F.col("_local") == 0).select("_pid", F.lead(row).over(Window.orderBy("_pid")).alias("_head"))
+    within = F.lead(row).over(Window.partitionBy("_pid").orderBy("_local"))
+    out = ranged.withColumn(name, within).join(F.broadcast(heads), "_pid")
+    return out.withColumn(name, F.coalesce(name, "_head")).drop("_pid", "_local", "_head")

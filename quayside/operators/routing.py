@@ -33,20 +33,22 @@ def active_tables(registry: DataFrame) -> DataFrame:
     return registry.where(F.col("deleted_at").isNull())
 
 
+def directories(path: F.Column) -> F.Column:
+    """For every ``/`` in ``path``, what stands before it; the whole path if it has none."""
+    parts = F.split(path, "/", -1)
+    places = F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1)))
+    return F.transform(places, lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+
+
 def _directory_candidates(key: F.Column) -> F.Column:
     """Candidate owners of a key: for every ``/`` after the root, the directory
     before it as a full-load candidate and, when that directory ends in
     ``__cdc``, its stem as a change candidate. An array of
     ``struct(_cand, _cdc)``; empty for keys outside the root or without a directory."""
     rest = F.substring(key, _ROOT_LEN + 1, 1 << 30)
-    parts = F.split(rest, "/", -1)
-    dirs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-        lambda n: F.array_join(F.slice(parts, 1, n), "/"),
-    )
     pairs = F.flatten(
         F.transform(
-            dirs,
+            directories(rest),
             lambda d: F.array(
                 F.struct(d.alias("_cand"), F.lit(False).alias("_cdc")),
                 F.when(
@@ -59,7 +61,7 @@ def _directory_candidates(key: F.Column) -> F.Column:
             ),
         )
     )
-    usable = key.startswith(INCOMING_ROOT) & (F.size(parts) > 1)
+    usable = key.startswith(INCOMING_ROOT) & rest.contains("/")
     return F.when(usable, F.array_distinct(F.filter(pairs, lambda c: c.isNotNull())))
 
 

@@ -84,6 +84,17 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+# Key prefixes of the older, queue-driven path, the landing root included.
+LEGACY_PREFIX_SCHEMA = T.StructType(
+    [
+        T.StructField("prefix_id", T.LongType()),
+        T.StructField("s3_prefix", T.StringType()),
+        T.StructField("created_at", TS),
+        T.StructField("updated_at", TS),
+        T.StructField("deleted_at", TS),
+    ]
+)
+
 SCHEMAS = {
     "table_registry": REGISTRY_SCHEMA,
     "dataset_columns": LAYOUT_SCHEMA,
@@ -91,6 +102,7 @@ SCHEMAS = {
     "arrival_events": EVENTS_SCHEMA,
     "landing_files": LANDING_SCHEMA,
     "ingest_requests": REQUESTS_SCHEMA,
+    "legacy_prefixes": LEGACY_PREFIX_SCHEMA,
 }
 
 
@@ -105,7 +117,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class LandingTables:
-    """Lazy accessors for the six tables of one landing area.
+    """Lazy accessors for the tables of one landing area.
 
     Nothing is read until a DataFrame is used; each accessor returns a fresh
     scan so Catalyst can prune columns and push filters per query.
@@ -132,3 +144,6 @@ class LandingTables:
 
     def requests(self) -> DataFrame:
         return read_table(self.spark, self.source_dir, "ingest_requests")
+
+    def legacy_prefixes(self) -> DataFrame:
+        return read_table(self.spark, self.source_dir, "legacy_prefixes")
