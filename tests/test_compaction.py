@@ -32,4 +32,5 @@ def test_equal_rows_stay_apart_over_several_files(spark, tmp_path, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert CO.snapshot_files(copy).first().files > 1
-    assert copy.exceptAll(scan).isEmpty() and scan.exceptAll(copy).isEmpty()
+    copied = copy.select(*scan.columns)
+    assert copied.exceptAll(scan).isEmpty() and scan.exceptAll(copied).isEmpty()
