@@ -11,12 +11,12 @@ its n-gram table with a small matrix.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.presence import gram_buckets
@@ -69,8 +69,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows for which ``trainable`` holds.
 
-    Takes about ``per_language`` rows of each language, picked by a hash of the text so
-    that the same rows are taken every time, and ``landmarks`` of these as landmarks.
+    Takes about ``per_language`` texts of each language, picked by a hash so that the
+    same ones are taken every time, and ``landmarks`` of these as landmarks. A text that
+    many rows repeat counts once.
     Rows without a language or a letter teach nothing; a table without any gives a
     model that finds no language.
     """
@@ -80,7 +81,7 @@ def fit_language_model(
     if not counts:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
     share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")])
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]).distinct()
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,13 +107,11 @@ def fit_language_model(
     return LanguageModel(languages, (marks.T @ (root @ solved)).astype(np.float32), middle - centre @ solved)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) for every whole ``text``.
+def language_predictor(spark: SparkSession, model: LanguageModel) -> Callable[[str], Column]:
+    """A function from a column of texts to structs of ``lang_pred`` and ``score`` (0 to 1).
 
-    A text that is null or has no letter is ``und`` with score 0. All rows and columns
-    are kept; columns that have the new names already are replaced.
+    A text that is null or has no letter is ``und`` with score 0.
     """
-    spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
@@ -126,5 +125,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             out.loc[known, "score"] = np.clip(scores.max(axis=1), 0, 1)
         return out
 
+    return predict
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` for every whole ``text``.
+
+    All rows and columns are kept; columns that have the new names already are replaced.
+    """
+    predict = language_predictor(docs.sparkSession, model)
     packed = docs.drop("lang_pred", "score").select(F.struct("*").alias("row")).withColumn("found", predict("row.text"))
     return packed.select("row.*", "found.*")
+
+
+def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose language can't be told; the columns stay as they are."""
+    predict = language_predictor(docs.sparkSession, model)
+    return docs.where(predict("text")["lang_pred"] != UNDETERMINED)

@@ -9,8 +9,9 @@ found would, with the chosen certainty, have been served already.
 
 The upper tree cuts the projected space into cells, fitted on a bounded sample; each
 cell holds lower trees of bounded size, so a cell full of equal vectors is spread over
-several tasks. A query first searches the cell it lies in, and then those that the
-stopping test, with the distance found there, can't rule out.
+several tasks; where many queries meet in a cell, they are dealt out in blocks. A query
+first searches the cell it lies in, and then those that the stopping test, with the
+distance found there, can't rule out.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, every: int = 20, k: int = 20, certainty: float = 0.98, tree_rows: int = 20_000
+    vectors: DataFrame, every: int = 20, k: int = 20, certainty: float = 0.98, tree_rows: int = 20_000,
+    block_queries: int = 50_000,
 ) -> DataFrame:
     """For each vector whose id is divisible by ``every``: the ``k`` others with the largest inner product.
 
@@ -148,7 +150,8 @@ def nearest_neighbours(
     ``query_id, rank, vec_id, score``; equal scores go by the smaller id. ``certainty``
     is the chance, for each true neighbour, of not being missed by the stopping test.
     Vectors that are null, zero or hold a null or non-finite number take no part; of
-    rows that repeat an id the smallest vector counts. Other columns are ignored.
+    rows that repeat an id the smallest vector counts. Other columns are ignored. A task
+    holds about ``tree_rows`` vectors and ``block_queries`` queries at a time.
     """
     spark = vectors.sparkSession
     folder = new_run_folder(spark, "nearest")
@@ -205,15 +208,21 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return _search(own, asked, shared.value, k, stop)
 
-    def searched(asked: DataFrame) -> DataFrame:
+    def searched(asked: DataFrame, name: str) -> DataFrame:
         sent = asked.mapInPandas(route, "cell int, part int, vec_id bigint, embedding array<double>, bound double")
-        pairs = trees_of.groupBy("cell", "part").cogroup(sent.groupBy("cell", "part"))
+        # Every tree of a cell gets the same queries, so those of the first one tell how many.
+        crowds = sent.where("part = 0").groupBy("cell").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+        crowds = F.broadcast(write_and_reread(crowds, f"{folder}/{name}"))  # at most MOST_CELLS rows
+        blocks = F.sequence(F.lit(1).cast("bigint"), F.col("blocks"))
+        trees = trees_of.join(crowds, "cell").withColumn("block", F.explode(blocks)).drop("blocks")
+        dealt = sent.join(crowds, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks") + 1).drop("blocks")
+        pairs = trees.groupBy("cell", "part", "block").cogroup(dealt.groupBy("cell", "part", "block"))
         return pairs.applyInPandas(search, "query_id bigint, vec_id bigint, score double")
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = write_and_reread(searched(queries.withColumn("bound", F.lit(None).cast("double"))), f"{folder}/first")
+    first = write_and_reread(searched(queries.withColumn("bound", F.lit(None).cast("double")), "first-blocks"), f"{folder}/first")
     kth = first.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     nearest = F.greatest(F.lit(0.0), F.lit(2 * longest**2) - F.lit(2 * longest) / length * F.col("score"))
     bounded = queries.join(kth, "vec_id", "left").select("vec_id", "embedding", F.coalesce(nearest, F.lit(float("inf"))).alias("bound"))
-    found = first.union(searched(bounded)).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+    found = first.union(searched(bounded, "blocks")).withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
     return found.select("query_id", "rank", "vec_id", "score")

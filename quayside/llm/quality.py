@@ -98,7 +98,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, trainable: Column | No
     At most ``sample_rows`` labelled rows are used, those with the smallest hash of the
     id; ``trainable`` can exclude ids. A quarter of them isn't fitted but sets the
     curve that turns margins into scores. Null labels and ids teach nothing; without
-    labels of both kinds every text scores the share of good labels.
+    labels of both kinds every text scores the share of good labels. Of rows that repeat
+    an id, one text counts.
     """
     marked = labels.select("doc_id", "quality").where("quality in (0, 1) and doc_id is not null")
     if trainable is not None:
@@ -106,6 +107,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, trainable: Column | No
     marked = marked.groupBy("doc_id").agg(F.max("quality").alias("quality"))
     picked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(picked), "doc_id")
+    texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

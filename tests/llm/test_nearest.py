@@ -17,7 +17,7 @@ def test_neighbours(spark):
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     odd = [(3000, None, 0), (3020, [0.0] * 16, 0), (3040, [float("nan")] * 16, 0), (3060, [None] * 16, 0), (3080, [float("inf")] * 16, 0), (None, [1.0] * 16, 0)]
     got = {}
-    for r in nearest_neighbours(spark.createDataFrame([*rows, *odd, rows[0]], SCHEMA), tree_rows=400).collect():
+    for r in nearest_neighbours(spark.createDataFrame([*rows, *odd, rows[0]], SCHEMA), tree_rows=400, block_queries=30).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
     assert set(got) == set(range(0, 3000, 20))
     exact, found = vectors.astype(np.float64), 0

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm.language_id import fit_language_model, identify_languages
+from quayside.llm.language_id import drop_undetermined, fit_language_model, identify_languages
 from quayside.llm.packing import best_fit_plan, pack_documents
 from quayside.llm.personal_data import personal_data, personal_data_summary
 from quayside.llm.piece_codec import encode_documents, encoding_digests
@@ -94,6 +94,8 @@ def test_languages_of_unseen_documents(spark, sf001):
     odd = identify_languages(corpus(spark, ODD), fit_language_model(docs)).collect()
     assert len(odd) == len(ODD)
     assert all((r.lang_pred == "und") == (not any(c.isalpha() for c in r.text or "")) and 0 <= r.score <= 1 for r in odd)
+    kept = drop_undetermined(corpus(spark, ODD), fit_language_model(docs))
+    assert {tuple(r) for r in kept.collect()} == {(r.doc_id, r.text, "clash", 1.0) for r in odd if r.lang_pred != "und"}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert fit_language_model(unlabelled).languages == []
 
@@ -105,6 +107,8 @@ def test_quality_of_unseen_documents(spark, sf001):
     by_label = {r.quality: r.right for r in scored.groupBy("quality").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int")).alias("right")).collect()}
     assert min(by_label.values()) > 0.9
     assert all(0 <= r.score <= 1 for r in score_quality(corpus(spark, ODD), model).collect())
+    copied = docs.union(docs.withColumn("text", F.concat("text", F.lit("!"))))
+    assert np.array_equal(fit_quality_model(copied, labels, ~held_out()).weights, model.weights)
     none = fit_quality_model(docs, labels.limit(0))
     assert {r.score for r in score_quality(corpus(spark, ODD), none).collect()} == {0.5}
 
@@ -166,4 +170,4 @@ def test_secrets(spark):
     lambda d: encode_documents(d, tokenizer_file("piece_bpe_32k.model")),
 ])
 def test_no_documents(spark, operator):
-    assert operator(corpus(spark, []).where("doc_id > 0") if False else spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+    assert operator(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
