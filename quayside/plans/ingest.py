@@ -44,8 +44,8 @@ LOG = logging.getLogger(__name__)
 INGESTED = "ingested"
 ERROR = "error"
 MAX_PARALLEL_WRITES = 16
-# Records per curated file a write aims for.
-ROWS_PER_FILE = 1_000_000
+# Bytes of CSV text that one task writes to curated files.
+TEXT_BYTES_PER_TASK = 256 * 1024 * 1024
 
 ENTRY_COLUMNS = ("entry_id", "object_key", "dataset", "output_root", "snapshot", "identifier", "eligible")
 
@@ -96,7 +96,7 @@ def ingest_entries(
         ),
     ).drop("object_modified")
     staged_path = os.path.join(run_folder, "staged_records")
-    records = file_records(files)
+    records = file_records(files).withColumn("bytes", F.octet_length("raw"))
     if quarantine is None:
         records = records.drop("raw").withColumn("problem", F.lit(None).cast("string"))
     else:
@@ -112,9 +112,13 @@ def ingest_entries(
         ).write.mode("overwrite").parquet(quarantine)
     staged = staged.where(F.col("problem").isNull())
 
+    counts = write_and_reread(
+        staged.groupBy("dataset", "output_root", "entry_id").agg(F.count("*").alias("_rows"), F.sum("bytes").alias("_bytes")),
+        os.path.join(run_folder, "staged_counts"),
+    )
     sizes = {
-        (r.dataset, r.output_root): r["count"]
-        for r in staged.groupBy("dataset", "output_root").count().collect()
+        (r["dataset"], r["output_root"]): r["bytes"]
+        for r in counts.groupBy("dataset", "output_root").agg(F.sum("_bytes").alias("bytes")).collect()
     }
     targets = sorted(sizes)
     layout_of = layouts_for(layouts, {d for d, _ in targets})
@@ -165,8 +169,7 @@ def ingest_entries(
             for bad in pool.map(write_root, list(by_root.values())):
                 failed.extend(bad)
 
-    counts = staged.groupBy("entry_id").agg(F.count(F.lit(1)).alias("_rows"))
-    out = checked.join(counts, "entry_id", "left")
+    out = checked.join(counts.select("entry_id", "_rows"), "entry_id", "left")
     failed_flag = F.lit(False)
     for dataset, root in failed:
         failed_flag = failed_flag | ((F.col("dataset") == dataset) & (F.col("output_root") == root))
@@ -178,16 +181,16 @@ def ingest_entries(
     )
 
 
-def _laid_out(records: DataFrame, count: int) -> DataFrame:
+def _laid_out(records: DataFrame, text_bytes: int) -> DataFrame:
     """Arrange one root's records so each task writes few, large files.
 
     A small root is written by one task. A larger one is range-partitioned on
     ``(snapshot, identifier, entry_id, record_no)`` into tasks of about
-    ``ROWS_PER_FILE`` records: a curated partition's rows stay together, and a
+    ``TEXT_BYTES_PER_TASK``: a curated partition's rows stay together, and a
     partition holding a third of all rows is still split over many tasks.
     """
-    n = max(1, math.ceil(count / ROWS_PER_FILE))
-    if n == 1:
+    n = math.ceil(text_bytes / TEXT_BYTES_PER_TASK)
+    if n <= 1:
         return records.coalesce(1)
     return records.repartitionByRange(n, "snapshot", "identifier", "entry_id", "record_no")
 

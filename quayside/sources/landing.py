@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.keys import INCOMING_ROOT, base_name, is_hidden_name
 from quayside.functions.sizing import broadcast_if_small
+from quayside.sinks.stores import new_run_folder, write_and_reread
 
 
 def current_objects(landing: DataFrame) -> DataFrame:
@@ -37,35 +38,22 @@ def content_of(landing: DataFrame, versions: DataFrame) -> DataFrame:
     """The bytes of the given file versions, with the versions' own columns.
 
     ``versions`` holds ``object_key, object_modified`` and any other columns
-    (one output row per ``versions`` row). When ``versions`` is proven to hold
-    at most ``MAX_BROADCAST_VERSIONS`` rows it is broadcast to the scan of the
-    bytes, which is then filtered in place: file content is never shuffled.
+    (one output row per ``versions`` row). They are written first, so that the work
+    behind them isn't repeated to count them. Up to ``MAX_BROADCAST_VERSIONS`` rows
+    are broadcast to the scan of the bytes, which is then filtered in place: file
+    content is never shuffled.
     Beyond that bound the join shuffles on ``(object_key, object_modified)``,
     which spreads a hot key's versions over many join keys.
     """
-    v = broadcast_if_small(versions, max_rows=MAX_BROADCAST_VERSIONS, selection_only=False)
-    files = landing.select("object_key", "object_modified", "content").join(v, ["object_key", "object_modified"], "inner")
-    return spread_if_narrow(files)
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the cluster's cores when the scan gives
-    fewer tasks than cores (a small store in one file), so parsing runs in
-    parallel. A large store scans in many splits and is left unshuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def current_content(landing: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Current objects with their bytes: ``object_key, object_modified,
-    object_size, content``; ``wanted`` (optional) holds the ``object_key``
-    values to restrict to, applied to metadata before any bytes are read."""
-    current = current_objects(landing.select("object_key", "object_modified", "object_size"))
-    if wanted is not None:
-        current = current.join(wanted.select("object_key").distinct(), "object_key", "left_semi")
-    return content_of(landing, current)
+    spark = landing.sparkSession
+    listed = write_and_reread(versions, f"{new_run_folder(spark, 'wanted-files')}/versions")
+    wanted = broadcast_if_small(listed, max_rows=MAX_BROADCAST_VERSIONS, selection_only=False)
+    stored = landing.select("object_key", "object_modified", "content")
+    files = stored.join(wanted, ["object_key", "object_modified"], "inner")
+    # A small store in few Parquet files scans in fewer tasks than there are cores;
+    # its files are spread so that parsing runs in parallel.
+    cores = spark.sparkContext.defaultParallelism
+    return files.repartition(cores) if stored.rdd.getNumPartitions() < cores else files
 
 
 def unlistable_objects(landing: DataFrame) -> DataFrame:
