@@ -165,6 +165,17 @@ def test_secrets(spark):
     assert masked[430] == '[secret]" [secret] [secret]' and masked[431] == "token: abc" and masked[432] is None
 
 
+def found_keys(spark, texts):
+    return sum(bool(r.random) for r in scan_secrets(corpus(spark, texts)).collect())
+
+
+def test_secrets_where_most_candidates_are_keys(spark):
+    own = random.Random(7)
+    # keys made up for the test
+    texts = [f"send {base64.b64encode(own.randbytes(n)).decode()} to the harbour office" for n in (24, 30, 45) for _ in range(60)]
+    assert found_keys(spark, texts) >= 150
+
+
 @pytest.mark.parametrize("operator", [
     personal_data, scan_secrets, mask_secrets, lambda d: pack_documents(d, tokenizer_file("word_bpe_49k.json")),
     lambda d: encode_documents(d, tokenizer_file("piece_bpe_32k.model")),
