@@ -176,6 +176,14 @@ def test_secrets_where_most_candidates_are_keys(spark):
     assert found_keys(spark, texts) >= 150
 
 
+def test_secrets_right_after_an_equals_sign(spark):
+    own = random.Random(8)
+    # keys made up for the test
+    names = ["AWS_SECRET_ACCESS_KEY=", "KEY=", "https://example.com/?sig="]
+    texts = [f"{name}{base64.b64encode(own.randbytes(30)).decode()}\n" for name in names for _ in range(30)]
+    assert found_keys(spark, texts) >= 75
+
+
 @pytest.mark.parametrize("operator", [
     personal_data, scan_secrets, mask_secrets, lambda d: pack_documents(d, tokenizer_file("word_bpe_49k.json")),
     lambda d: encode_documents(d, tokenizer_file("piece_bpe_32k.model")),
