@@ -184,6 +184,13 @@ def test_secrets_right_after_an_equals_sign(spark):
     assert found_keys(spark, texts) >= 75
 
 
+def test_secrets_in_upper_case(spark):
+    own = random.Random(9)
+    # keys made up for the test
+    texts = [f"send {own.randbytes(20).hex().upper()} to the harbour office" for _ in range(60)]
+    assert found_keys(spark, texts) >= 50
+
+
 @pytest.mark.parametrize("operator", [
     personal_data, scan_secrets, mask_secrets, lambda d: pack_documents(d, tokenizer_file("word_bpe_49k.json")),
     lambda d: encode_documents(d, tokenizer_file("piece_bpe_32k.model")),
