@@ -3,8 +3,9 @@
 Emails, IPv4 addresses, card numbers and phone numbers in their usual formats are
 found by pattern. They also serve as seeds: the words before them become context
 patterns, and a graph joins each context to the identifiers seen after it. A context
-counts as reliable for a kind as far as the identifiers after it are believed to be
-of that kind; an identifier is believed as far as its contexts are reliable. After a
+counts as reliable for a kind as far as identifiers believed to be of that kind
+outweigh those that can't be; one of an unknown format that looks like the kind speaks
+neither for nor against it at first. An identifier is believed as far as its contexts are reliable. After a
 few rounds, reliable contexts give away identifiers whose format no pattern knows.
 
 All steps are DataFrame functions; no Python runs on the executors. Positions count
@@ -92,20 +93,31 @@ def _seed_kind(found: Column) -> Column:
     return F.coalesce(*(F.when((m != "") & CONDITIONS[k](m), k) for k, m in matches.items()))
 
 
+def _looks_like(found: Column, kind: Column) -> Column:
+    """Whether a string of no known format may be of a kind."""
+    # An email needs an @; the other kinds are digits and punctuation alone.
+    number = found.rlike(r"^[^\p{L}@]*$") & (F.length(_digits(found)) >= 7)
+    return F.when(kind == "email", found.contains("@")).otherwise(number)
+
+
 def _reliable_contexts(graph: DataFrame, rounds: int, reliable: float, least_seeds: int, folder: str) -> DataFrame:
     """``context, kind, precision`` from ``graph``, a row for each ``context, value`` with the value's ``seed`` kind."""
-    seen = graph.groupBy("context").agg(F.count("*").alias("values"))
+    value = F.col("value")
+    others = (F.count_if(F.coalesce(F.col("seed") != k, ~_looks_like(value, F.lit(k)))).alias(k) for k in KINDS)
+    seen = graph.groupBy("context").agg(*others)
+    against = F.coalesce(*(F.when(F.col("kind") == k, F.col(k)) for k in KINDS))
     unknown = graph.where("seed is null").select("context", "value")
     seeds = graph.where("seed is not null").select("context", F.col("seed").alias("kind"), F.lit(1.0).alias("belief"))
     beliefs = seeds
     for left in range(rounds, 0, -1):
         support = beliefs.groupBy("context", "kind").agg(F.sum("belief").alias("support"))
-        # One more value than seen, so that few of them can't make a context certain.
-        contexts = support.join(seen, "context").withColumn("precision", F.col("support") / (F.col("values") + 1))
+        # One more value against it than seen, so that few of them can't make a context certain.
+        precision = F.col("support") / (F.col("support") + against + 1)
+        contexts = support.join(seen, "context").withColumn("precision", precision)
         contexts = contexts.where((F.col("precision") >= reliable) & (F.col("support") >= least_seeds))
         contexts = write_and_reread(contexts.select("context", "kind", "precision"), f"{folder}/contexts-{left}")
         if left > 1:
-            told = unknown.join(contexts, "context").groupBy("value", "kind").agg(F.max("precision").alias("belief"))
+            told = unknown.join(contexts, "context").where(_looks_like(value, F.col("kind"))).groupBy("value", "kind").agg(F.max("precision").alias("belief"))
             beliefs = seeds.union(unknown.join(told, "value").select("context", "kind", "belief"))
     return contexts.groupBy("context").agg(F.max_by("kind", "precision").alias("kind"))
 
@@ -113,10 +125,7 @@ def _reliable_contexts(graph: DataFrame, rounds: int, reliable: float, least_see
 def _learned(identifiers: DataFrame, contexts: DataFrame) -> DataFrame:
     """Identifiers of no known format after a reliable context, if they look like its kind."""
     unseen = identifiers.where("seed is null").join(contexts, "context")
-    digits = F.length(_digits(F.col("found")))
-    # An email needs an @; the other kinds are digits and punctuation alone.
-    alike = F.when(F.col("kind") == "email", F.col("found").contains("@"))
-    return unseen.where(alike.otherwise(F.col("found").rlike(r"^[^\p{L}@]*$") & (digits >= 7)))
+    return unseen.where(_looks_like(F.col("found"), F.col("kind")))
 
 
 def personal_data(
@@ -126,8 +135,8 @@ def personal_data(
 
     Returns ``doc_id``; ``base``, the matches of known formats, and ``learned``, those
     given away by contexts, as arrays of ``start, end, kind`` in order of start. A
-    context is used from ``least_seeds`` different identifiers on, of which the share
-    ``reliable`` is of one kind. A null or empty text has none. Null and repeated ids
+    context is used from ``least_seeds`` different identifiers of one kind on, if they are
+    the share ``reliable`` of these and all that can't be of the kind. A null or empty text has none. Null and repeated ids
     are carried along; other columns are ignored.
     """
     folder = new_run_folder(docs.sparkSession, "personal-data")

@@ -146,6 +146,16 @@ def test_contexts_give_away_unseen_numbers(spark):
     assert spans[12] == "phone_like:11:23" and spans[13] == ""
 
 
+def test_contexts_with_many_unseen_numbers(spark):
+    # numbers made up for the test
+    known = [f"{c} +1 (555) 010-{1000 + i} today" for c in ("You can call me", "Please ask for") for i in range(12)]
+    unseen = [f"You can call me 555/010/{2000 + i} today" for i in range(20)]
+    refuted = [f"Please ask for room{i} today" for i in range(12)] + ["Please ask for 555/010/7788 today"]
+    spans = {r.doc_id: r.spans for r in personal_data_summary(personal_data(corpus(spark, known + unseen + refuted))).collect()}
+    assert {spans[i] for i in range(24, 44)} == {"phone_like:16:28"}
+    assert {spans[i] for i in range(44, 57)} == {""}
+
+
 def test_secrets(spark):
     own = random.Random(6)
     # keys made up for the test
