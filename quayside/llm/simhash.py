@@ -104,6 +104,13 @@ def _links(found: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame({"code": codes, "first": firsts})
 
 
+def _components(codes: DataFrame, max_distance: int, folder: str) -> DataFrame:
+    """``codes``, a row for each distinct ``code``, with the ``component`` it is linked to."""
+    components = connected_components(fingerprint_links(codes.select("code"), max_distance), folder)
+    grouped = codes.join(components, codes["code"] == components["node"], "left")
+    return grouped.withColumn("component", F.coalesce("component", "code")).drop("node")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Groups of near-duplicate documents (``doc_id``, ``text``).
 
@@ -117,9 +124,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     folder = new_run_folder(docs.sparkSession, "simhash")
     coded = write_and_reread(fingerprints(docs, shingle_words), f"{folder}/fingerprints")
     distinct = write_and_reread(coded.groupBy("code").agg(F.min("doc_id").alias("first_id")), f"{folder}/distinct")
-    components = connected_components(fingerprint_links(distinct.select("code"), max_distance), folder)
-    grouped = distinct.join(components, distinct["code"] == components["node"], "left")
-    grouped = grouped.select("code", "first_id", F.coalesce("component", "code").alias("component"))
+    grouped = _components(distinct, max_distance, folder)
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "component").select("code", "component_id")
     return coded.join(named, "code").select(
@@ -128,10 +133,23 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
+    """``docs`` with exactly one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    All columns are kept. Rows that share an id are one document; rows without an id stay.
+    All columns are kept. Rows without an id come last; a hash of the text decides
+    between rows that share an id, and any one of wholly equal rows stays.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    folder = new_run_folder(docs.sparkSession, "near-copies")
+
+    @F.pandas_udf("bigint")
+    def code(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype=np.int64)
+
+    # Written with their numbers, which a second reading of ``docs`` might deal out otherwise.
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    numbered = numbered.withColumn("code", code(F.coalesce("row.text", F.lit("")))).withColumn("text_hash", F.xxhash64("row.text"))
+    rows = write_and_reread(numbered, f"{folder}/rows")
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "text_hash", "number")
+    distinct = write_and_reread(rows.groupBy("code").agg(F.min(place).alias("first")), f"{folder}/distinct")
+    kept = _components(distinct, max_distance, folder).groupBy("component").agg(F.min("first")["number"].alias("number"))
+    dropped = rows.select("number").join(kept.select("number"), "number", "left_anti")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
