@@ -139,6 +139,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose language can't be told; the columns stay as they are."""
+    """``docs`` without null texts and those without a letter; the columns stay as they are.
+
+    Which language is predicted decides nothing, and a model without languages drops the same rows.
+    """
+    if not model.languages:
+
+        @F.pandas_udf("boolean")
+        def lettered(texts: pd.Series) -> pd.Series:
+            return texts.map(has_letter).astype(bool)
+
+        return docs.where(lettered(F.coalesce("text", F.lit(""))))
     predict = language_predictor(docs.sparkSession, model)
     return docs.where(predict("text")["lang_pred"] != UNDETERMINED)
