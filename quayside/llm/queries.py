@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.exact_dedup import exact_duplicates
+from quayside.llm.fill_in_middle import fill_in_middle, original_text
 from quayside.llm.language_id import fit_language_model, identify_languages
+from quayside.llm.license_scan import license_summary, scan_licenses
 from quayside.llm.line_dedup import drop_repeated_lines
 from quayside.llm.nearest import nearest_neighbours
 from quayside.llm.packing import pack_documents
@@ -20,6 +22,7 @@ from quayside.llm.piece_codec import encoding_digests
 from quayside.llm.quality import fit_quality_model, score_quality
 from quayside.llm.secret_scan import scan_secrets, secret_summary
 from quayside.llm.simhash import simhash_groups
+from quayside.llm.token_alignment import alignment_digests
 from quayside.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -91,3 +94,23 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by fingerprints of three-word shingles that differ in at most three bits."""
     return simhash_groups(documents(spark, folder), shingle_words=3, max_distance=3)
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in each document."""
+    return alignment_digests(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def middles_to_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document as rearranged for learning to fill in a middle, and of the text restored from that."""
+    moved = fill_in_middle(documents(spark, folder))
+    restored = original_text(F.col("text"), F.col("form"))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def licenses_named(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names, and where, so that texts can be chosen by their terms."""
+    return license_summary(scan_licenses(documents(spark, folder)))

@@ -21,7 +21,7 @@ _LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff"
 _PIECE = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[0-9]|[^\s0-9{_LETTERS}]+")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable stand-in that byte-level BPE files use for each byte that isn't printable."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     return {byte: chr(256 + k) for k, byte in enumerate(b for b in range(256) if b not in printable)}
@@ -36,7 +36,7 @@ class WordTokenizer(dict):
         super().__init__()
         self.whole = Tokenizer.from_file(path)
         self.merge = self.whole.model.tokenize
-        self.byte_letters = _byte_letters()
+        self.byte_letters = byte_letters()
 
     def __missing__(self, word: str) -> bytes:
         pieces = _PIECE.findall(word)
