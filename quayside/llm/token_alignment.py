@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,11 +25,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.piece_codec import SPACE, piece_codec
+from quayside.llm.piece_codec import SPACE
 from quayside.llm.word_tokens import byte_letters
 from quayside.sinks.stores import new_run_folder, write_and_reread
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
 BLOCK_CHARACTERS = 1 << 20
 
@@ -83,56 +84,67 @@ class TokenAligner:
     """
 
     def __init__(self, byte_path: str, piece_path: str):
+        from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
         self.first = Tokenizer.from_file(byte_path)
         self.first.encode_special_tokens = True
-        self.second = piece_codec(piece_path)
+        self.second = SentencePieceProcessor(model_file=piece_path)
         letters = {letter: byte for byte, letter in byte_letters().items()}
-        names = {i: name for name, i in self.first.get_vocab().items()}
-        self.first_bytes = {
-            i: bytes(letters.get(c, ord(c)) for c in name)
-            for i, name in names.items()
-        }
-        self.second_bytes = {i: text.encode() for i, text in self.second.text.items()}
-        self.second_bytes |= {i: bytes([byte]) for i, byte in self.second.byte_of.items()}
-        self.sizes = [_lengths(self.first_bytes), _lengths(self.second_bytes)]
+        self.tokens = _table({i: bytes(letters.get(c, ord(c)) for c in name) for name, i in self.first.get_vocab().items()}), _table(
+            {i: self._piece_bytes(i) for i in range(self.second.vocab_size())}
+        )
+        self.space = self.second.piece_to_id(SPACE)
+        self.sizes = [np.array(list(map(len, tokens))) for tokens in self.tokens]
         # Each id as written within a group and, after all those, at its end.
         self.names = [
-            np.array([f"{i}{mark}" for mark in marks for i in range(len(size))], object)
-            for marks, size in zip((",|", ",;"), self.sizes)
+            np.array([f"{i}{mark}" for mark in marks for i in range(len(tokens))], object)
+            for marks, tokens in zip((",|", ",;"), self.tokens)
+        ]
+        self.links = possible_links(*self.tokens)
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.lossy: set[str] = set()
+
+    def _piece_bytes(self, i: int) -> bytes:
+        if self.second.is_byte(i):
+            return bytes([int(self.second.id_to_piece(i)[3:5], 16)])
+        return b"" if self.second.is_control(i) or self.second.is_unknown(i) else self.second.id_to_piece(i).replace(SPACE, " ").encode()
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember both tokenizers' ids of new words, and which words their tokens don't give again."""
+        first = [encoding.ids for encoding in self.first.encode_batch_fast(words, add_special_tokens=False)]
+        second = self.second.encode([word[1:] for word in words], num_threads=1)  # the model adds the space
+        own, other = (tokens.__getitem__ for tokens in self.tokens)
+        for word, a, b in zip(words, first, second):
+            b = b or [self.space]
+            if not b"".join(map(own, a)) == word.encode() == b"".join(map(other, b)):
+                self.lossy.add(word)
+            self.known[0][word], self.known[1][word] = array("I", a).tobytes(), array("I", b).tobytes()
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """Both tokenizers' ids of each text; none if it is empty or either's tokens don't give its bytes again."""
+        first, second = self.known
+        if len(first) > REMEMBERED_WORDS:
+            first.clear(), second.clear(), self.lossy.clear()
+        words = [_WORD.findall(" " + text) if text else [] for text in texts]
+        new = list(set().union(*words).difference(first))
+        self._learn(new)
+        ids = [
+            (b"".join(map(first.__getitem__, own)), b"".join(map(second.__getitem__, own))) if self.lossy.isdisjoint(own) else (b"", b"")
+            for own in words
         ]
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _word(self, word: str) -> tuple[bytes, bytes] | None:
-        a = self.first.encode(word, add_special_tokens=False).ids
-        b = self.second.encode_word(word.replace(SPACE, " "))
-        whole = word.encode()
-        same = b"".join(map(self.first_bytes.__getitem__, a)) == whole == b"".join(map(self.second_bytes.__getitem__, b))
-        found = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
-            self.words[word] = found
-        return found
-
-    def encode(self, text: str) -> tuple[bytes, bytes]:
-        """Both tokenizers' ids; none if the text is empty or either's tokens don't give its bytes again."""
-        known, new, first, second = self.words, self._word, [], []
-        for word in _WORD.findall(" " + text) if text else ():
-            ids = known[word] if word in known else new(word)
-            if ids is None:
-                return b"", b""
-            first.append(ids[0])
-            second.append(ids[1])
-        return b"".join(first), b"".join(second)
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del first[word], second[word]
+                self.lossy.discard(word)
+        return ids
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, str, bytes]]:
         """For each text: both numbers of tokens, the groups as text, and a link for each group.
 
-        Groups read ``a1,a2|b1;a3|b2``; a link holds A's id in its upper 32 bits and B's in the lower ones.
+        Groups read ``a1,a2|b1;a3|b2``; a link is a place in ``self.links``.
         """
-        encoded = [self.encode(text) for text in texts]
+        encoded = self.encode(texts)
         a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in zip(*encoded))
         if not len(a):
             yield from ((0, 0, "", b"") for _ in texts)
@@ -140,7 +152,7 @@ class TokenAligner:
         ends = [np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b))]
         cut = shared_ends(*ends)
         cuts = [cut, np.searchsorted(ends[1], ends[0][cut])]
-        links = a[cut] << 32 | b[cuts[1]]
+        links = np.searchsorted(self.links, a[cut] << 32 | b[cuts[1]]).astype("<u4")
         # The groups' tokens in writing order, A's before B's, each with the mark that follows it.
         groups, names = [], []
         for ids, last, own in zip((a, b), cuts, self.names):
@@ -154,14 +166,25 @@ class TokenAligner:
             n_a, n_b = len(first) // 4, len(second) // 4
             done += n_a
             until = int(np.searchsorted(cut, done)) if n_a else group
-            yield n_a, n_b, "".join(written[at : at + n_a + n_b])[:-1], links[group:until].astype("<i8").tobytes()
+            yield n_a, n_b, "".join(written[at : at + n_a + n_b])[:-1], links[group:until].tobytes()
             at, group = at + n_a + n_b, until
 
 
-def _lengths(tokens: dict[int, bytes]) -> np.ndarray:
-    out = np.zeros(max(tokens) + 1, np.int64)
-    out[list(tokens)] = [len(token) for token in tokens.values()]
-    return out
+def _table(tokens: dict[int, bytes]) -> list[bytes]:
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
+def possible_links(first: list[bytes], second: list[bytes]) -> np.ndarray:
+    """All pairs of tokens of which one ends the other, in order: the first's id in the upper 32 bits, the second's in the lower."""
+    pairs = set()
+    for longer, shorter, turned in ((first, second, False), (second, first, True)):
+        ids: dict[bytes, list[int]] = {}
+        for i, token in enumerate(shorter):
+            if token:
+                ids.setdefault(token, []).append(i)
+        found = ((i, j) for i, token in enumerate(longer) for at in range(len(token)) for j in ids.get(token[at:], ()))
+        pairs.update(j << 32 | i if turned else i << 32 | j for i, j in found)
+    return np.array(sorted(pairs), np.int64)
 
 
 @functools.lru_cache(maxsize=2)
@@ -191,44 +214,42 @@ def _aligned(docs: DataFrame, byte_path: str, piece_path: str, column: str, shap
             ids, texts = batch["doc_id"], batch["text"].tolist()
             for part in _blocks(texts):
                 found = aligner.align(texts[part])
-                rows = [(i, a, b, len(links) // 8, shape(groups), links) for i, (a, b, groups, links) in zip(ids[part], found)]
+                rows = [(i, a, b, len(links) // 4, shape(groups), links) for i, (a, b, groups, links) in zip(ids[part], found)]
                 yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInPandas(align, f"doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, {column} string, links binary")
 
 
-def _link_counts(aligned: DataFrame) -> DataFrame:
-    """``link, n``: how often each pair of ids is linked. Each task adds up its own links first."""
+def _link_counts(aligned: DataFrame, links: int) -> np.ndarray:
+    """How often the corpus holds each possible link. Each task adds up its own ones first."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        links, n = np.empty(0, np.int64), np.empty(0, np.int64)
+        n = np.zeros(links, np.int64)
         for batch in batches:
-            more, times = np.unique(np.frombuffer(b"".join(batch["links"]), "<i8"), return_counts=True)
-            links, place = np.unique(np.concatenate((links, more)), return_inverse=True)
-            n = np.bincount(place, np.concatenate((n, times)), len(links)).astype(np.int64)
-        yield pd.DataFrame({"link": links, "n": n})
+            for row in batch["links"]:
+                np.add.at(n, np.frombuffer(row, "<u4"), 1)
+        held = np.flatnonzero(n)
+        yield pd.DataFrame({"link": held, "n": n[held]})
 
-    return aligned.select("links").mapInPandas(count, "link bigint, n bigint").groupBy("link").agg(F.sum("n").alias("n"))
+    found = aligned.select("links").mapInPandas(count, "link int, n bigint").groupBy("link").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(links, np.int64)
+    counts[found["link"].to_numpy(np.int64)] = found["n"]
+    return counts
 
 
-def _with_counts(aligned: DataFrame) -> DataFrame:
+def _with_counts(aligned: DataFrame, links: np.ndarray) -> DataFrame:
     """``aligned`` with ``n_links, n_best, count_sum`` in place of ``links``."""
-    counts = _link_counts(aligned).toPandas().sort_values("link")  # bounded by the vocabularies
-    links, n = counts["link"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
-    second = links & 0xFFFFFFFF
-    highest = np.zeros(second.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, second, n)
-    shared = aligned.sparkSession.sparkContext.broadcast((links, n, n == highest[second]))
+    counts, second = _link_counts(aligned, len(links)), links & 0xFFFFFFFF
+    highest = np.zeros(second.max() + 1, np.int64)
+    np.maximum.at(highest, second, counts)
+    shared = aligned.sparkSession.sparkContext.broadcast((counts, counts == highest[second]))
 
     @F.pandas_udf("n_links bigint, n_best bigint, count_sum bigint")
     def look_up(rows: pd.Series) -> pd.DataFrame:
-        links, n, best = shared.value
-        out = []
-        for row in rows:
-            at = np.searchsorted(links, np.frombuffer(row, "<i8"))
-            out.append((len(at), best[at].sum(), n[at].sum()) if len(at) else (0, 0, 0))
-        return pd.DataFrame(out, columns=["n_links", "n_best", "count_sum"], dtype=np.int64)
+        counts, best = shared.value
+        own = [np.frombuffer(row, "<u4") for row in rows]
+        return pd.DataFrame({"n_links": map(len, own), "n_best": [best[o].sum() for o in own], "count_sum": [counts[o].sum() for o in own]})
 
     return aligned.withColumn("found", look_up("links")).select("*", "found.*").drop("links", "found")
 
@@ -236,7 +257,7 @@ def _with_counts(aligned: DataFrame) -> DataFrame:
 def _alignment(docs: DataFrame, byte_path: str, piece_path: str, column: str, shape: Callable[[str], str]) -> DataFrame:
     folder = new_run_folder(docs.sparkSession, "token-alignment")
     aligned = write_and_reread(_aligned(docs, byte_path, piece_path, column, shape), f"{folder}/aligned")
-    return _with_counts(aligned)
+    return _with_counts(aligned, token_aligner(byte_path, piece_path).links)
 
 
 def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
