@@ -6,13 +6,14 @@ manifest (one row per load to ingest, with its dataset, output root, snapshot
 label and identifier), parses all files in one pass and stages the records as
 Parquet partitioned by dataset, then writes each (dataset, output root) with
 its own schema. Writes run concurrently from a small thread pool, and a
-failing dataset marks only its own loads as errors.
+failing dataset marks only its own loads as errors. What a run writes counts
+from one commit on (``sinks/commits.py``), never in part.
 
 ``ingest_pending`` wraps it with the ledger protocol: superseded and
 unreadable loads are settled first, every other load is recorded as
 ``ingesting`` with its output snapshot before anything is written, and final
-statuses are appended afterwards, so a stopped run can be retried into the
-same partitions (``retry_stopped``).
+statuses are appended afterwards. After a stop, ``retry_stopped`` settles the loads whose
+rows were committed and writes the others again, so every row is added once.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from quayside.operators import ledger as L
 from quayside.operators.typing import layout_summary, layouts_for, record_problem
 from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sinks import curated as C
+from quayside.sinks.commits import Attempt, committed_entries, publish
 from quayside.sinks.stores import LedgerStore, new_run_folder, write_and_reread
 from quayside.sources.csv_records import file_records
 from quayside.sources.landing import content_of, current_objects
@@ -56,17 +58,16 @@ def ingest_entries(
     layouts: DataFrame,
     curated_base: str,
     run_folder: str,
-    replace: DataFrame | None = None,
     max_parallel: int = MAX_PARALLEL_WRITES,
     quarantine: str | None = None,
+    revision: int = 0,
 ) -> DataFrame:
     """Ingest a manifest and return one row per entry with ``status``
     (``ingested`` or ``error``) and ``rows_written``.
 
     ``entries`` has ``ENTRY_COLUMNS``; ``eligible`` false marks entries the
     caller has already rejected. An entry also fails when its dataset has no
-    layout or its key has no object. ``replace`` (optional) lists partitions
-    ``output_root, snapshot, identifier`` to overwrite instead of append.
+    layout or its key has no object. ``revision`` is the ledger's newest one, for the commit record.
     With ``quarantine``, records that don't fit their layout are written to that
     folder with their raw text instead, and don't count in ``rows_written``.
     """
@@ -122,63 +123,35 @@ def ingest_entries(
     }
     targets = sorted(sizes)
     layout_of = layouts_for(layouts, {d for d, _ in targets})
-    replace_keys = None
-    if replace is not None:
-        replace_keys = broadcast_if_small(
-            replace.select("output_root", "snapshot", "identifier").distinct().withColumn("_replace", F.lit(True))
-        )
+    attempt = Attempt(spark, curated_base)
 
-    def write_target(target: tuple[str, str], written_before: list[str]) -> bool:
+    def write_target(target: tuple[str, str]) -> bool:
         dataset, root = target
         try:
-            recs = _laid_out(
-                staged.where((F.col("dataset") == dataset) & (F.col("output_root") == root)), sizes[target]
-            )
-            path = C.root_path(curated_base, root)
-            if replace_keys is None:
-                C.append_partitions(C.curated_rows(recs, layout_of[dataset]), path)
-            else:
-                # What another dataset of this root has just written is added to, not replaced.
-                others = staged.where((F.col("output_root") == root) & F.col("dataset").isin(written_before))
-                own_keys = replace_keys.join(
-                    others.select("output_root", "snapshot", "identifier").distinct(), ["output_root", "snapshot", "identifier"], "left_anti"
-                )
-                tagged = recs.join(own_keys, ["output_root", "snapshot", "identifier"], "left")
-                swap = tagged.where(F.col("_replace").isNotNull())
-                keep = tagged.where(F.col("_replace").isNull())
-                C.replace_partitions(C.curated_rows(swap, layout_of[dataset]), path)
-                C.append_partitions(C.curated_rows(keep, layout_of[dataset]), path)
+            own = staged.where((F.col("dataset") == dataset) & (F.col("output_root") == root))
+            rows = C.curated_rows(_laid_out(own, sizes[target]), layout_of[dataset])
+            C.append_partitions(rows, attempt.folder(dataset, root), dataset)
             return True
         except Exception as exc:
             # Isolate the failure: this dataset's loads become errors, the others go on.
             LOG.warning("writing %s into %s failed: %s", dataset, root, exc)
             return False
 
-    # Datasets sharing a root are written one after another (one commit at a
-    # time per folder); different roots are written concurrently.
-    by_root: dict[str, list[tuple[str, str]]] = {}
-    for dataset, root in targets:
-        by_root.setdefault(root, []).append((dataset, root))
-
-    def write_root(group: list[tuple[str, str]]) -> list[tuple[str, str]]:
-        return [t for i, t in enumerate(group) if not write_target(t, [dataset for dataset, _ in group[:i]])]
-
-    failed: list[tuple[str, str]] = []
-    if by_root:
-        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(by_root)))) as pool:
-            for bad in pool.map(write_root, list(by_root.values())):
-                failed.extend(bad)
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        failed = [target for target, written in zip(targets, pool.map(write_target, targets)) if not written]
 
     out = checked.join(counts.select("entry_id", "_rows"), "entry_id", "left")
     failed_flag = F.lit(False)
     for dataset, root in failed:
         failed_flag = failed_flag | ((F.col("dataset") == dataset) & (F.col("output_root") == root))
     good = F.col("_ok") & ~failed_flag
-    return out.select(
+    results = out.select(
         *[c for c in checked.columns if c not in ("_ok", "_version")],
         F.when(good, F.lit(INGESTED)).otherwise(F.lit(ERROR)).alias("status"),
         F.when(good, F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
     )
+    attempt.commit(results.where(F.col("status") == INGESTED), revision)
+    return results
 
 
 def _laid_out(records: DataFrame, text_bytes: int) -> DataFrame:
@@ -254,7 +227,6 @@ def complete(
     curated_base: str,
     run_folder: str,
     as_of: datetime,
-    replace: DataFrame | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
     """Ingest a dispatched manifest and append each load's final status.
@@ -263,8 +235,8 @@ def complete(
     rows_written`` with status ``ingested``, ``superseded`` or ``ingesting_error``.
     """
     results = ingest_entries(
-        manifest.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, os.path.join(run_folder, "ingest"), replace,
-        quarantine=quarantine,
+        manifest.select(*ENTRY_COLUMNS), t.landing(), t.layouts(), curated_base, os.path.join(run_folder, "ingest"),
+        quarantine=quarantine, revision=ledger.newest_revision(),
     )
     final = manifest.select("load_id", "entry_id", "superseded").join(
         results.select("entry_id", "status", "rows_written", "dataset", "output_root", "snapshot", "identifier"),
@@ -303,10 +275,11 @@ def retry_stopped(
     as_of: datetime,
     registry: DataFrame | None = None,
 ) -> DataFrame | None:
-    """Retry every load a stopped run left ``ingesting``, into the snapshot
-    recorded for it. A partition is replaced only when no ``ingested`` load
-    wrote to it; otherwise the retry appends. Returns the retried loads' results,
-    or None when nothing was left behind."""
+    """Settle every load a stopped run left ``ingesting``: those whose rows were committed as
+    ``ingested``, the others by ingesting them into the snapshot recorded for them.
+
+    Returns the settled loads' results, or None when nothing was left behind."""
+    publish(t.spark, curated_base)
     registry = registry if registry is not None else t.registry()
     led = ledger.current()
     stuck = led.where((F.col("status") == L.INGESTING) & F.col("output_snapshot").isNotNull())
@@ -320,17 +293,17 @@ def retry_stopped(
         led,
     ).withColumn("superseded", F.lit(False)).withColumn("eligible", ~F.col("hidden"))
     manifest = write_and_reread(manifest, os.path.join(run_folder, "retry_manifest"))
-    ingested = led.where((F.col("status") == L.INGESTED) & F.col("output_snapshot").isNotNull()).join(
-        tables, "table_id", "inner"
-    ).select(
-        output_root("prefix", "is_cdc").alias("output_root"),
-        F.col("output_snapshot").alias("snapshot"),
-        base_name("object_key").alias("identifier"),
-    )
-    replace = manifest.select("output_root", "snapshot", "identifier").join(
-        ingested, ["output_root", "snapshot", "identifier"], "left_anti"
+    # A commit of an earlier run of the same load is older than its last 'ingesting' record.
+    commits = committed_entries(t.spark, curated_base).withColumnRenamed("revision", "_committed")
+    since = manifest.join(stuck.select("load_id", "revision"), "load_id").select("load_id", "entry_id", "revision")
+    done = since.join(commits, "entry_id").where(F.col("_committed") >= F.col("revision")).select(
+        "load_id", F.lit(L.INGESTED).alias("status"), "dataset", "output_root", "snapshot", "identifier", "rows_written"
     )
-    return complete(t, ledger, manifest, curated_base, os.path.join(run_folder, "retry"), as_of, replace)
+    done = write_and_reread(done, os.path.join(run_folder, "retry_committed"))
+    settled = done.select("load_id", "status", F.col("snapshot").alias("output_snapshot"))
+    ledger.append(_ledger_update(settled.withColumnRenamed("status", "_s"), led, F.col("_s"), as_of))
+    left = manifest.join(done.select("load_id"), "load_id", "left_anti")
+    return done.unionByName(complete(t, ledger, left, curated_base, os.path.join(run_folder, "retry"), as_of))
 
 
 def ingest_pending(

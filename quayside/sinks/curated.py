@@ -23,30 +23,20 @@ def curated_rows(records: DataFrame, layout: list[tuple[int, str, str]]) -> Data
     return records.select(*project_fields(payload_columns(layout)), *[F.col(c) for c in LINEAGE_COLUMNS])
 
 
-def append_partitions(rows: DataFrame, path: str) -> None:
-    """Append rows under ``path``, partitioned by snapshot then identifier."""
-    (
-        rows.write.mode("append")
-        .option("compression", COMPRESSION)
-        .partitionBy(*LINEAGE_COLUMNS)
-        .parquet(path)
-    )
-
+def append_partitions(rows: DataFrame, path: str, dataset: str | None = None) -> None:
+    """Append rows under ``path``, partitioned by snapshot then identifier.
 
-def replace_partitions(rows: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``rows`` (dynamic overwrite); others are untouched."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", COMPRESSION)
-        .partitionBy(*LINEAGE_COLUMNS)
-        .parquet(path)
-    )
+    Names of files begin with ``dataset`` where given, so that ``read_curated`` can tell
+    them from those of another dataset in the same folder.
+    """
+    writer = rows.write.mode("append").option("compression", COMPRESSION).partitionBy(*LINEAGE_COLUMNS)
+    (writer.option("mapreduce.output.basename", dataset) if dataset else writer).parquet(path)
 
 
-def read_curated(spark: SparkSession, path: str, layout: list[tuple[int, str, str]]) -> DataFrame:
-    """Read one curated root with its declared schema and string partition columns."""
-    return spark.read.schema(curated_schema(layout)).parquet(path)
+def read_curated(spark: SparkSession, path: str, layout: list[tuple[int, str, str]], dataset: str | None = None) -> DataFrame:
+    """Read one curated root with its declared schema and string partition columns, or only ``dataset``'s files there."""
+    reader = spark.read.schema(curated_schema(layout))
+    return (reader.option("pathGlobFilter", f"{dataset}-[0-9]*") if dataset else reader).parquet(path)
 
 
 def read_curated_partition(
@@ -72,6 +62,7 @@ def read_curated_partition(
 def declare_table(spark: SparkSession, table_name: str, path: str, layout: list[tuple[int, str, str]]) -> None:
     """Expose a curated root as a named partitioned table and make every written
     partition visible. Re-declaring replaces only the catalog entry; the files stay."""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in curated_schema(layout).fields)
     if spark.catalog.tableExists(table_name):
         existing = spark.catalog.getTable(table_name)
@@ -81,7 +72,7 @@ def declare_table(spark: SparkSession, table_name: str, path: str, layout: list[
         spark.sql(f"DROP TABLE `{table_name}`")
     spark.sql(
         f"CREATE TABLE `{table_name}` ({cols}) USING parquet "
-        f"PARTITIONED BY ({', '.join(LINEAGE_COLUMNS)}) LOCATION '{path}'"
+        f"PARTITIONED BY ({', '.join(LINEAGE_COLUMNS)}) LOCATION '{location}'"
     )
     spark.catalog.recoverPartitions(table_name)
 

@@ -149,13 +149,16 @@ class LedgerStore:
             return self.all_rows()
         return latest_revision(self.all_rows())
 
+    def newest_revision(self) -> int:
+        """The highest revision stored, 0 for the original rows alone."""
+        revision = _next_revision(self.spark, self.appended_path, STORED_LEDGER_SCHEMA) - 1
+        if self.generation:
+            revision = max(revision, self.base.agg(F.max("revision")).first()[0] or 0)
+        return revision
+
     def append(self, rows: DataFrame) -> None:
         """Append rows (registered loads or status revisions) under the next revision."""
-        revision = _next_revision(self.spark, self.appended_path, STORED_LEDGER_SCHEMA)
-        if self.generation:
-            top = self.base.agg(F.max("revision")).first()[0]
-            revision = max(revision, (top or 0) + 1)
-        stamped = rows.withColumn("revision", F.lit(revision))
+        stamped = rows.withColumn("revision", F.lit(self.newest_revision() + 1))
         _as_stored(stamped, STORED_LEDGER_SCHEMA).write.mode("append").parquet(self.appended_path)
 
     def compact(self) -> None:

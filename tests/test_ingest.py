@@ -166,6 +166,8 @@ def test_curated_partition_scan(spark, sf001):
         JOIN (SELECT object_key, max(object_modified) m FROM landing_files GROUP BY 1) c
           ON f.object_key = c.object_key AND f.object_modified = c.m""").fetchall()}
     keys = dict(con.execute("SELECT load_id, object_key FROM load_ledger").fetchall())
+    first_int = dict(con.execute("""SELECT dataset, min(ordinal) FROM dataset_columns
+        WHERE column_type = 'int' AND lower(column_name) NOT IN ('snapshot', 'identifier') GROUP BY 1""").fetchall())
     for load_id, status, dataset, root, label, ident, rows in expected_results(sf001):
         if status != "ingested" or not rows:
             continue
@@ -173,8 +175,8 @@ def test_curated_partition_scan(spark, sf001):
         for rec in ref.records(current[keys[load_id]]):
             e[0] += 1
             e[1].add(ident)
-            v = rec[0] if rec and rec[0] != "" else None
-            n = int(v) if v is not None and ref.INT_RE.match(v) and (dataset.endswith("__cdc") or ref.as_int(v) is not None) else None
+            at = first_int.get(dataset)  # change records begin with three text columns
+            n = ref.as_int(rec[at - 1]) if at is not None and len(rec) >= at else None
             if n is not None:
                 e[2] = (e[2] or 0) + n
     got = {(r.output_root, r.snapshot): (r.rows, r.identifiers, r.first_sum) for r in CR.curated_partition_scan(spark, sf001).collect()}
