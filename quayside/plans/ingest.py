@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.keys import base_name, dataset_name, is_hidden_name, output_root, snapshot_label
+from quayside.functions.keys import INCOMING_ROOT, base_name, dataset_name, is_hidden_name, output_root, snapshot_label
 from quayside.functions.sizing import broadcast_if_small
 from quayside.operators import ledger as L
 from quayside.operators.typing import layout_summary, layouts_for, record_problem
@@ -36,8 +36,9 @@ from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sinks import curated as C
 from quayside.sinks.commits import Attempt, committed_entries, publish
 from quayside.sinks.stores import LedgerStore, new_run_folder, write_and_reread
+from quayside.sources.csv_blocks import csv_file_records
 from quayside.sources.csv_records import file_records
-from quayside.sources.landing import content_of, current_objects
+from quayside.sources.landing import content_of, current_objects, landing_key
 from quayside.sources.requests import request_entries
 from quayside.sources.tables import LandingTables
 
@@ -46,6 +47,8 @@ LOG = logging.getLogger(__name__)
 INGESTED = "ingested"
 ERROR = "error"
 MAX_PARALLEL_WRITES = 16
+# Files above this size are read in blocks; a Parquet cell holds 2 GB at most.
+LARGE_FILE_BYTES = 256 * 1024 * 1024
 # Bytes of CSV text that one task writes to curated files.
 TEXT_BYTES_PER_TASK = 256 * 1024 * 1024
 
@@ -61,6 +64,8 @@ def ingest_entries(
     max_parallel: int = MAX_PARALLEL_WRITES,
     quarantine: str | None = None,
     revision: int = 0,
+    landing_folder: str | None = None,
+    large_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Ingest a manifest and return one row per entry with ``status``
     (``ingested`` or ``error``) and ``rows_written``.
@@ -68,6 +73,8 @@ def ingest_entries(
     ``entries`` has ``ENTRY_COLUMNS``; ``eligible`` false marks entries the
     caller has already rejected. An entry also fails when its dataset has no
     layout or its key has no object. ``revision`` is the ledger's newest one, for the commit record.
+    Where ``landing_folder`` names the directory that ``landing`` lists, files above
+    ``large_bytes`` are read from there in blocks, by many tasks each.
     With ``quarantine``, records that don't fit their layout are written to that
     folder with their raw text instead, and don't count in ``rows_written``.
     """
@@ -77,7 +84,7 @@ def ingest_entries(
     entry_keys = broadcast_if_small(entries.select("object_key").distinct())
     present = current_objects(landing.select("object_key", "object_modified", "object_size").join(
         entry_keys, "object_key", "left_semi"
-    )).select("object_key", F.col("object_modified").alias("_version"), F.lit(True).alias("_exists"))
+    )).select("object_key", F.col("object_modified").alias("_version"), F.col("object_size").alias("_size"), F.lit(True).alias("_exists"))
     checked = (
         entries.join(datasets, "dataset", "left")
         .join(present, "object_key", "left")
@@ -89,15 +96,18 @@ def ingest_entries(
     )
     checked = write_and_reread(checked, os.path.join(run_folder, "entries"))
     ok = checked.where("_ok")
-    files = content_of(
-        landing,
-        ok.select(
-            "entry_id", "object_key", F.col("_version").alias("object_modified"),
-            "dataset", "output_root", "snapshot", "identifier",
-        ),
-    ).drop("object_modified")
+    files = ok.select(
+        "entry_id", "object_key", F.col("_version").alias("object_modified"), "_size", "dataset", "output_root", "snapshot", "identifier"
+    )
+    if landing_folder is None:
+        records = file_records(content_of(landing, files.drop("_size")).drop("object_modified"))
+    else:
+        small = landing.where(F.col("object_size") <= large_bytes)
+        records = file_records(content_of(small, files.where(F.col("_size") <= large_bytes).drop("_size")).drop("object_modified"))
+        large = files.where(F.col("_size") > large_bytes).drop("_size", "object_modified")
+        records = records.unionByName(_records_in_blocks(large, landing_folder))
     staged_path = os.path.join(run_folder, "staged_records")
-    records = file_records(files).withColumn("bytes", F.octet_length("raw"))
+    records = records.withColumn("bytes", F.octet_length("raw"))
     if quarantine is None:
         records = records.drop("raw").withColumn("problem", F.lit(None).cast("string"))
     else:
@@ -146,7 +156,7 @@ def ingest_entries(
         failed_flag = failed_flag | ((F.col("dataset") == dataset) & (F.col("output_root") == root))
     good = F.col("_ok") & ~failed_flag
     results = out.select(
-        *[c for c in checked.columns if c not in ("_ok", "_version")],
+        *[c for c in checked.columns if c not in ("_ok", "_version", "_size")],
         F.when(good, F.lit(INGESTED)).otherwise(F.lit(ERROR)).alias("status"),
         F.when(good, F.coalesce("_rows", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
     )
@@ -154,6 +164,17 @@ def ingest_entries(
     return results
 
 
+def _records_in_blocks(files: DataFrame, landing_folder: str) -> DataFrame:
+    """Records of the files that ``files`` names by ``object_key``, with its other columns. The files are few, as each is large."""
+    keys = [r["object_key"] for r in files.select("object_key").distinct().collect()]
+    if not keys:
+        none = {"record_no": "bigint", "raw": "string", "fields": "array<string>"}
+        return files.withColumns({name: F.lit(None).cast(kind) for name, kind in none.items()})
+    paths = [os.path.join(landing_folder, key.removeprefix(INCOMING_ROOT)) for key in keys]
+    records = csv_file_records(files.sparkSession, paths).withColumn("object_key", landing_key(F.col("path"), landing_folder))
+    return records.drop("path").join(F.broadcast(files), "object_key")
+
+
 def _laid_out(records: DataFrame, text_bytes: int) -> DataFrame:
     """Arrange one root's records so each task writes few, large files.
 

@@ -9,7 +9,9 @@ newest version of a key is readable in a store, so most jobs work on the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.keys import INCOMING_ROOT, base_name, is_hidden_name
@@ -76,11 +78,8 @@ def scan_landing_directory(spark: SparkSession, root: str, with_content: bool =
     or ``unlistable_objects`` instead.
     """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    root_uri = root.rstrip("/") + "/"
-    # binaryFile paths are plain (not percent-encoded); only the scheme and root are removed.
-    rel = F.regexp_replace(F.col("path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + _escape(root_uri.lstrip("/")), "")
     cols = [
-        F.concat(F.lit(INCOMING_ROOT), rel).alias("object_key"),
+        _key_of(F.col("path"), root).alias("object_key"),  # binaryFile paths are plain, not percent-encoded
         F.col("modificationTime").cast("timestamp_ntz").alias("object_modified"),
         F.col("length").alias("object_size"),
     ]
@@ -89,6 +88,17 @@ def scan_landing_directory(spark: SparkSession, root: str, with_content: bool =
     return df.select(*cols)
 
 
+def landing_key(path: Column, root: str) -> Column:
+    """The key of a file below ``root`` from its percent-encoded path, as ``_metadata.file_path`` gives it."""
+    return _key_of(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), root)
+
+
+def _key_of(path: Column, root: str) -> Column:
+    """A plain path without its scheme and root, under the landing area's prefix."""
+    start = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", "", root).strip("/") + "/"
+    return F.concat(F.lit(INCOMING_ROOT), F.regexp_replace(path, r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + _escape(start), ""))
+
+
 def _escape(text: str) -> str:
     out = []
     for ch in text:
