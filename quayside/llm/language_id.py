@@ -77,7 +77,8 @@ def fit_language_model(
     """
     rows = docs.select("text", "lang", (F.lit(True) if trainable is None else trainable).alias("use"))
     rows = rows.where("use and lang is not null and text is not null").select("lang", "text")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    counts = {r["lang"]: r["texts"] for r in texts.collect()}
     if not counts:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.zeros(0))
     share = F.create_map(*(F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, per_language / n))))

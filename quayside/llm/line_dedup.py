@@ -1,15 +1,16 @@
 """Repeated runs of lines, found by winnowing and deleted after their first occurrence.
 
-Each document is a sequence of line hashes. Every stretch of lines with at least
-``noise_words`` words is a block; of the blocks within each window of
-``sure_words`` words, the one with the smallest hash becomes a fingerprint. Two equal
-runs of ``sure_words`` words or more hold an equal window and so share a fingerprint,
-while equal runs below ``noise_words`` never match: a licence line or a heading that
-many documents share stays.
-
-Each fingerprint is joined to its first occurrence alone, and the match is extended
-line by line both ways. What gets deleted always stands at an earlier place too, so
-one copy of every line stays.
+Each document is a sequence of lines; those without a word don't count. The shortest
+stretch of lines from each line with at least ``sure_words`` words is a window, and every
+stretch with at least ``block_words`` a block. Of the blocks within a window the one with
+the smallest hash is its fingerprint, so equal windows have equal fingerprints, and
+neighbouring windows mostly share one. Most fingerprints occur once, which rules out all
+windows that have them.
+
+The windows left are joined to their first occurrence. Any repeated run of ``sure_words``
+words or more is the union of repeated windows, so a match is extended both ways as far as
+the run goes. Shorter runs stay: a licence line or a heading that many documents share. What
+gets deleted always stands at an earlier place too, so one copy of every line stays.
 """
 
 from __future__ import annotations
@@ -20,101 +21,108 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.sinks.stores import new_run_folder, write_and_reread
 
+# A fingerprint or window that very many documents share is spread over so many tasks.
+SHARES = 16
 
-def _hashes(lines: list[str]) -> np.ndarray:
+_WINDOWS = "doc string, lo int, hi int, fresh boolean, mark bigint, high bigint, low bigint"
+
+
+def _hashes(lines: list[str]) -> bytes:
     """128 bits for each line."""
     import xxhash
 
-    return np.frombuffer(b"".join([xxhash.xxh3_128_digest(line) for line in lines]), "S16")
+    return b"".join([xxhash.xxh3_128_digest(line) for line in lines])
 
 
-def _stretch_ends(words: np.ndarray, least: int) -> np.ndarray:
+def _stretch_ends(words: np.ndarray, least: int) -> list[int]:
     """For each line, the end of the shortest stretch from it with ``least`` words; past the last line where there is none."""
     total = np.concatenate(([0], np.cumsum(words)))
-    return np.searchsorted(total, total[:-1] + least)
+    return np.searchsorted(total, total[:-1] + least).tolist()
 
 
-def fingerprint_positions(hashes: np.ndarray, words: np.ndarray, noise_words: int, sure_words: int) -> dict[int, bytes]:
-    """Fingerprints by the line they begin at: the smallest block of every window, the last of equal ones."""
+def line_windows(text: str, block_words: int, sure_words: int) -> Iterator[tuple[int, int, bool, int, bytes]]:
+    """``lo, hi, fresh, mark, hash`` of every window of a text, in order.
+
+    ``hi`` is past the last line, and ``mark`` the fingerprint; ``fresh`` tells whether it is
+    at another place than that of the window before.
+    """
     import xxhash
 
-    n = len(hashes)
-    block_end, window_end = _stretch_ends(words, noise_words), _stretch_ends(words, sure_words)
-    raw = hashes.tobytes()
-    blocks = {i: xxhash.xxh3_128_digest(raw[16 * i : 16 * end]) for i, end in enumerate(block_end) if end <= n}
-    chosen, recent = {}, []  # starts of blocks whose hashes rise, as later smaller ones replace the rest
-    last = 0
+    lines = text.split("\n")
+    counts = np.array([len(line.split()) for line in lines])
+    numbers = np.flatnonzero(counts).tolist()
+    raw, words, n = _hashes([lines[i] for i in numbers]), counts[numbers], len(numbers)
+    block_end, window_end = _stretch_ends(words, block_words), _stretch_ends(words, sure_words)
+    recent: list[tuple[int, int]] = []  # blocks whose hashes rise, as later smaller ones replace the rest
+    first = last = 0
+    before = -1
     for i in range(n):
         if window_end[i] > n:
             break
         while last < n and block_end[last] <= window_end[i]:
-            while recent and blocks[recent[-1]] >= blocks[last]:
+            mark = xxhash.xxh3_64_intdigest(raw[16 * last : 16 * block_end[last]])
+            while len(recent) > first and recent[-1][0] >= mark:
                 recent.pop()
-            recent.append(last)
+            recent.append((mark, last))
             last += 1
-        while recent[0] < i:
-            recent.pop(0)
-        chosen[recent[0]] = blocks[recent[0]]
-    return chosen
+        while recent[first][1] < i:
+            first += 1
+        mark, place = recent[first]
+        yield numbers[i], numbers[window_end[i] - 1] + 1, place != before, mark, xxhash.xxh3_128_digest(raw[16 * i : 16 * window_end[i]])
+        before = place
 
 
-def _scan(docs: DataFrame, noise_words: int, sure_words: int) -> DataFrame:
-    """``doc, lines, marks``: 16 bytes for each line, and the fingerprints with their places."""
-
+def _scan(docs: DataFrame, block_words: int, sure_words: int) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
-                lines = text.split("\n")
-                hashes, words = _hashes(lines), np.array([len(line.split()) for line in lines])
-                marks = fingerprint_positions(hashes, words, noise_words, sure_words)
-                rows.append((doc, hashes.tobytes(), [{"line": k, "mark": m} for k, m in marks.items()]))
-            yield pd.DataFrame(rows, columns=["doc", "lines", "marks"])
+                found = list(line_windows(text, block_words, sure_words))
+                if found:
+                    lo, hi, fresh, mark, window = zip(*found)
+                    halves = np.frombuffer(b"".join(window), "<i8").reshape(-1, 2)
+                    yield pd.DataFrame({
+                        "doc": doc, "lo": lo, "hi": hi, "fresh": fresh, "mark": np.array(mark, np.uint64).view(np.int64),
+                        "high": halves[:, 0], "low": halves[:, 1],
+                    })
 
-    return docs.mapInPandas(scan, "doc string, lines binary, marks array<struct<line:int,mark:binary>>")
+    return docs.mapInPandas(scan, _WINDOWS)
 
 
-def _extended(pairs: DataFrame) -> DataFrame:
-    """``doc, lo, hi``: for each matching line, the run around it that equals the earlier text."""
+def repeated_runs(docs: DataFrame, block_words: int = 25, sure_words: int = 50) -> DataFrame:
+    """``doc, lo, hi``: stretches of lines that stand earlier too, of documents ``doc, text``; they may overlap.
 
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, lines, earlier, shift, marks in zip(*(batch[c] for c in ("doc", "lines", "first_lines", "shift", "marks"))):
-                own, other = np.frombuffer(lines, "S16"), np.frombuffer(earlier, "S16")
-                begin, end = max(0, shift), min(len(own), len(other) + shift)
-                apart = np.flatnonzero(own[begin:end] != other[begin - shift : end - shift]) + begin
-                edges = np.concatenate(([begin - 1], apart, [end]))
-                for at in np.unique(np.searchsorted(edges, marks, side="right")):
-                    rows.append((doc, int(edges[at - 1]) + 1, int(edges[at])))
-            yield pd.DataFrame(rows, columns=["doc", "lo", "hi"])
+    Documents come in the order of ``doc``; each value should name one text.
+    """
+    folder = new_run_folder(docs.sparkSession, "line-dedup")
+    windows = write_and_reread(_scan(docs, block_words, sure_words), f"{folder}/windows")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    marks = windows.where("fresh").groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark", shares)
+    shared = windows.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int")).join(marks, ["mark", "share"], "left_semi")
+    shared = write_and_reread(shared.select("doc", "lo", "hi", "high", "low", "share"), f"{folder}/shared")
+    firsts = shared.groupBy("high", "low").agg(F.min(F.struct("doc", "lo")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = shared.join(firsts.select("high", "low", "first", shares), ["high", "low", "share"]).where(F.struct("doc", "lo") != F.col("first"))
+    return later.select("doc", "lo", "hi")
 
-    return pairs.mapInPandas(extend, "doc string, lo int, hi int")
 
+@F.pandas_udf(T.StringType())
+def _without_runs(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Texts without the lines from each start to before its end; null where there is no text."""
 
-def repeated_runs(docs: DataFrame, noise_words: int = 25, sure_words: int = 50) -> DataFrame:
-    """``doc, runs``: the lines (``lo`` to before ``hi``) that stand earlier too, of documents ``doc, text``.
+    def cut(text: str, lo: np.ndarray, hi: np.ndarray) -> str:
+        lines = text.split("\n")
+        depth = np.zeros(len(lines) + 1, np.int64)
+        np.add.at(depth, lo, 1)
+        np.add.at(depth, hi, -1)
+        return "\n".join([lines[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0).tolist()])
 
-    Documents come in the order of ``doc``; each value should name one text.
-    """
-    folder = new_run_folder(docs.sparkSession, "line-dedup")
-    scanned = write_and_reread(_scan(docs, noise_words, sure_words), f"{folder}/lines")
-    marks = scanned.select("doc", F.inline("marks"))
-    firsts = marks.groupBy("mark").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = marks.join(firsts, "mark").where(F.struct("doc", "line") != F.col("first"))
-    # Matches at the same distance are parts of one run, or of runs of the same two texts.
-    matches = later.groupBy("doc", F.col("first.doc").alias("first_doc"), (F.col("line") - F.col("first.line")).alias("shift"))
-    matches = matches.agg(F.sort_array(F.collect_set("line")).alias("marks"))
-    texts = scanned.select("doc", "lines").dropDuplicates(["doc"])
-    earlier = texts.select(F.col("doc").alias("first_doc"), F.col("lines").alias("first_lines"))
-    runs = _extended(matches.join(texts, "doc").join(earlier, "first_doc"))
-    return runs.groupBy("doc").agg(F.collect_set(F.struct("lo", "hi")).alias("runs"))
-
-
-def drop_repeated_lines(docs: DataFrame, noise_words: int = 25, sure_words: int = 50) -> DataFrame:
+    return pd.Series([None if text is None else cut(text, lo, hi) for text, lo, hi in zip(texts, starts, ends)], dtype=object)
+
+
+def drop_repeated_lines(docs: DataFrame, block_words: int = 25, sure_words: int = 50) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, any other columns) without runs of lines that stand earlier too.
 
     Earlier means in a document with a smaller id, or before in the same document;
@@ -128,9 +136,11 @@ def drop_repeated_lines(docs: DataFrame, noise_words: int = 25, sure_words: int
     key = F.concat_ws(":", F.coalesce(F.lpad(place, 20, "0"), F.lit("~")), F.hex(F.xxhash64("row.text")))
     packed = docs.select(F.struct("*").alias("row")).withColumn("doc", key)
     texts = packed.select("doc", F.col("row.text").alias("text")).where("text is not null")
-    runs = repeated_runs(texts, noise_words, sure_words)
-    lines = F.split(F.col("row.text"), "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (r["lo"] <= i) & (i < r["hi"])))
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    cleaned = packed.join(runs, "doc", "left").select(F.col("row").withField("text", text).alias("row"))
-    return cleaned.select("row.*")
+    # Rows that repeat id and text give each run several times.
+    runs = repeated_runs(texts, block_words, sure_words).groupBy("doc", "lo").agg(F.max("hi").alias("hi"))
+    runs = runs.groupBy("doc").agg(F.collect_list(F.struct("lo", "hi")).alias("runs"))
+    joined = packed.join(runs, "doc", "left")
+    repeated = F.col("runs").isNotNull()
+    cut = _without_runs(F.when(repeated, F.col("row.text")), F.col("runs.lo"), F.col("runs.hi"))
+    text = F.when(repeated, cut).otherwise(F.col("row.text"))
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

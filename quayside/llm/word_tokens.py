@@ -37,6 +37,8 @@ class WordTokenizer(dict):
         self.whole = Tokenizer.from_file(path)
         self.merge = self.whole.model.tokenize
         self.byte_letters = byte_letters()
+        # Words of the file's own that a text may hold; each is one token.
+        self.added = [token.content.lower() for token in self.whole.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
         pieces = _PIECE.findall(word)
@@ -52,9 +54,10 @@ class WordTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, without special tokens."""
-        if _OTHER_CHARACTERS.search(text):
+        lower = text.lower()
+        if _OTHER_CHARACTERS.search(text) or any(token in lower for token in self.added):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        return b"".join(map(self.__getitem__, lower.split()))
 
 
 @functools.lru_cache(maxsize=2)

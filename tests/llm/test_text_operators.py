@@ -21,7 +21,8 @@ from quayside.llm.queries import documents, held_out, tokenizer_file
 from quayside.llm.quality import fit_quality_model, score_quality
 from quayside.llm.secret_scan import mask_secrets, scan_secrets, secret_summary
 
-ODD = [None, "", " ", "  two  spaces ", "a\tb\n\nc", "Été À LA ñandú", "İstanbul Σας", "数字 ½ ²", "<s> </s> ▁x", "\x00\x1c", "it's 've 1234_x__!!", "😀" * 40, "é", "x" * 30_000]
+ODD = [None, "", " ", "  two  spaces ", "a\tb\n\nc", "Été À LA ñandú", "İstanbul Σας", "数字 ½ ²", "<s> </s> ▁x", "\x00\x1c", "it's 've 1234_x__!!", "😀" * 40, "é", "x" * 30_000,
+       "a <|endoftext|> b", "<|StartOfText|>c", "<|endoftext|"]
 
 
 def corpus(spark, texts):
@@ -100,6 +101,21 @@ def test_languages_of_unseen_documents(spark, sf001):
     assert fit_language_model(unlabelled).languages == []
 
 
+def test_a_text_repeated_very_often_leaves_the_others_of_its_language_to_learn_from(spark):
+    own = random.Random(4)
+    syllables = {"xa": ["ba", "do", "ki"], "xb": ["ba", "do", "sch"], "xc": ["ri", "mo", "ba"]}  # made-up languages
+
+    def text(lang):
+        return " ".join("".join(own.choices(syllables[lang], k=own.randint(1, 4))) for _ in range(30))
+
+    rows = [(text(lang), lang) for lang in syllables for _ in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    copies = spark.range(100_000).select(F.lit("ri ri mo").alias("text"), F.lit("xb").alias("lang"))
+    asked = spark.createDataFrame([(text(lang), lang) for lang in syllables for _ in range(50)], "text string, lang string")
+    found = identify_languages(asked, fit_language_model(docs.union(copies)))
+    assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
 def test_quality_of_unseen_documents(spark, sf001):
     docs, labels = documents(spark, sf001), spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     model = fit_quality_model(docs, labels, ~held_out())
