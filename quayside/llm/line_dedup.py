@@ -27,6 +27,7 @@ from quayside.sinks.stores import new_run_folder, write_and_reread
 
 # A fingerprint or window that very many documents share is spread over so many tasks.
 SHARES = 16
+ROWS_AT_ONCE = 100_000
 
 _WINDOWS = "doc string, lo int, hi int, fresh boolean, mark bigint, high bigint, low bigint"
 
@@ -79,15 +80,23 @@ def line_windows(text: str, block_words: int, sure_words: int) -> Iterator[tuple
 def _scan(docs: DataFrame, block_words: int, sure_words: int) -> DataFrame:
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            docs, found = [], []
             for doc, text in zip(batch["doc"], batch["text"]):
-                found = list(line_windows(text, block_words, sure_words))
-                if found:
-                    lo, hi, fresh, mark, window = zip(*found)
-                    halves = np.frombuffer(b"".join(window), "<i8").reshape(-1, 2)
-                    yield pd.DataFrame({
-                        "doc": doc, "lo": lo, "hi": hi, "fresh": fresh, "mark": np.array(mark, np.uint64).view(np.int64),
-                        "high": halves[:, 0], "low": halves[:, 1],
-                    })
+                own = list(line_windows(text, block_words, sure_words))
+                docs += [doc] * len(own)
+                found += own
+                if len(found) >= ROWS_AT_ONCE:
+                    yield table(docs, found)
+                    docs, found = [], []
+            yield table(docs, found)
+
+    def table(docs: list[str], found: list[tuple]) -> pd.DataFrame:
+        lo, hi, fresh, mark, window = zip(*found) if found else [()] * 5
+        halves = np.frombuffer(b"".join(window), "<i8").reshape(-1, 2)
+        return pd.DataFrame({
+            "doc": np.array(docs, object), "lo": np.array(lo, np.int32), "hi": np.array(hi, np.int32), "fresh": np.array(fresh, bool),
+            "mark": np.array(mark, np.uint64).view(np.int64), "high": halves[:, 0], "low": halves[:, 1],
+        })
 
     return docs.mapInPandas(scan, _WINDOWS)
 
