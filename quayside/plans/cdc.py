@@ -1,9 +1,9 @@
 """Apply change records to full loads to give each table's current rows.
 
 Every file belongs to the table snapshot in force when it landed. Full-load files
-give each entity (the first declared column) a base row; changes of the same or a
-later snapshot replace it, and a full load of a later snapshot replaces those in
-turn. Within a snapshot the change with the highest ``seq`` (zero-padded, so text
+give each entity (the first declared column) a base row, and changes of the same or a
+later snapshot replace it. A full load of a later snapshot replaces the whole table: an
+entity that it lacks is gone. Within a snapshot the change with the highest ``seq`` (zero-padded, so text
 order is numeric order) decides: ``D`` removes the entity, any other code replaces
 its row. Among base rows the newest file wins.
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.sizing import broadcast_if_small
 from quayside.operators import typing as TY
 from quayside.plans.csv_scans import routed_files
 from quayside.plans.routing_reports import assign_load_snapshots
@@ -35,6 +36,9 @@ ENVELOPE_FIELDS = 3
 def current_rows(files: DataFrame) -> DataFrame:
     """Current rows from routed files with content (``object_key, object_modified,
     table_id, is_cdc, snapshot, content``)."""
+    newest = files.groupBy("table_id").agg(F.max(F.when(~F.col("is_cdc"), F.col("snapshot"))).alias("_newest"))
+    # One row for each registered table. Without a full load, all of a table's changes count.
+    files = files.join(broadcast_if_small(newest, selection_only=False), "table_id").where("_newest is null or snapshot >= _newest")
     records = file_records(files.select("object_key", "object_modified", "table_id", "is_cdc", "snapshot", "content"))
     cdc = F.col("is_cdc")
 

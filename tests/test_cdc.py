@@ -15,9 +15,16 @@ def test_current_rows_match_replay(spark, sf001):
     newest = {}
     for key, at, snapshot in landed:
         newest[key] = max(newest.get(key, (at, snapshot)), (at, snapshot))
+    files = list(ref.routed_files(sf001))
+    full = {}  # each table's newest full load
+    for key, _, table_id, is_cdc, _, _ in files:
+        if not is_cdc:
+            full[table_id] = max(full.get(table_id, newest[key][1]), newest[key][1])
     best = {}
-    for key, _, table_id, is_cdc, _, content in ref.routed_files(sf001):
+    for key, _, table_id, is_cdc, _, content in files:
         at, snapshot = newest[key]
+        if table_id in full and snapshot < full[table_id]:
+            continue
         for no, rec in enumerate(ref.records(content), start=1):
             own = rec[3:] if is_cdc else rec
             entity = own[0] if own and own[0] != "" else None
@@ -50,7 +57,12 @@ def test_changes_apply_within_and_after_their_snapshot(spark):
         [(k, at, 1, is_cdc, s, bytearray(c)) for k, at, is_cdc, s, c in files],
         "object_key string, object_modified timestamp_ntz, table_id int, is_cdc boolean, snapshot timestamp_ntz, content binary",
     )
-    got = {(r.entity_id, r.source, r["values"][1]) for r in cdc.current_rows(df).collect()}
-    assert got == {
-        ("1", "base", "new"), ("2", "base", "back"), ("3", "change", "changed"), ("X-4", "base", "text id"), (None, "base", "no id")
+    def current(frame):
+        return {(r.entity_id, r.source, r["values"][1]) for r in cdc.current_rows(frame).collect()}
+
+    # The first snapshot's other rows are gone, as the second full load lacks them.
+    assert current(df) == {("1", "base", "new"), ("2", "base", "back")}
+    assert current(df.where("object_key <> 'full-2'")) == {
+        ("1", "change", "old"), ("3", "change", "changed"), ("X-4", "base", "text id"), (None, "base", "no id")
     }
+    assert current(df.where("is_cdc")) == {("1", "change", "old"), ("3", "change", "changed")}
