@@ -53,3 +53,16 @@ def with_next(df: DataFrame, order: Sequence[str], values: Sequence[str], name:
     within = F.lead(row).over(Window.partitionBy("_pid").orderBy("_local"))
     out = ranged.withColumn(name, within).join(F.broadcast(heads), "_pid")
     return out.withColumn(name, F.coalesce(name, "_head")).drop("_pid", "_local", "_head")
+
+
+def with_last(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``df`` with each null in ``name`` replaced by the last value before it in ``order``.
+
+    Every range passes its last value on to the next ones: one row for each partition."""
+    ranged = written_in_order(df, order)
+    ends = ranged.groupBy("_pid").agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_local"))).alias("_end"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    passed = ends.select("_pid", F.last("_end", ignorenulls=True).over(before).alias("_passed"))
+    within = F.last(name, ignorenulls=True).over(Window.partitionBy("_pid").orderBy("_local"))
+    out = ranged.withColumn(name, within).join(F.broadcast(passed), "_pid")
+    return out.withColumn(name, F.coalesce(name, "_passed")).drop("_pid", "_local", "_passed")
