@@ -27,6 +27,8 @@ from quayside.operators import ledger as L
 from quayside.operators.ordering import ordered_index
 from quayside.operators.routing import active_tables as _active
 from quayside.operators.snapshots import snapshot_periods
+from quayside.operators.statistics import extend_statistics, stored_statistics
+from quayside.sinks.stores import new_run_folder
 from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sources.landing import current_objects
 from quayside.sources.tables import LandingTables
@@ -282,6 +284,17 @@ def approx_distinct_keys_per_table(
     )
 
 
+def ledger_statistics_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads and distinct keys of each table up to each day, kept by two updates: half of the days, then the others."""
+    led = LandingTables(spark, source_dir).ledger().select("table_id", "created_at", "object_key")
+    folder = new_run_folder(spark, "ledger-statistics")
+    first, last = led.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
+    if first is None:
+        return stored_statistics(spark, folder)
+    extend_statistics(led, folder, first + (last - first) // 2)
+    return extend_statistics(led, folder, last)
+
+
 def file_size_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile file size per table.
 

@@ -54,6 +54,16 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
 
 
+def complete_parts(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the completely written tables in ``folder``, sorted; hidden names are passed over."""
+    if not path_exists(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = sorted(status.getPath().getName() for status in listed)
+    return [name for name in names if not name.startswith(("_", ".")) and is_written(spark, os.path.join(folder, name))]
+
+
 def write_and_reread(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return a scan of it: lineage is cut and the
     result is computed once however many times it is used."""
