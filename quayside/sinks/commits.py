@@ -80,9 +80,10 @@ def publish(spark: SparkSession, curated_base: str) -> None:
         record = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(curated_base, "_commits", attempt))
         written = record.where("rows_written > 0").select("dataset", "output_root").distinct().collect()  # one row for each folder
         with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
-            for dataset, root in written:
-                source = os.path.join(curated_base, "_attempts", attempt, dataset, root)
-                list(pool.map(lambda move: _move(spark, *move), _moves(spark, source, os.path.join(curated_base, root))))
+            sources = [os.path.join(curated_base, "_attempts", attempt, dataset, root) for dataset, root in written]
+            targets = [os.path.join(curated_base, root) for _, root in written]
+            for moves in pool.map(lambda source, target: _moves(spark, source, target), sources, targets):
+                list(pool.map(lambda move: _move(spark, *move), moves))
         path, files = _file_system(spark, done)
         files.create(path(done)).close()
 
