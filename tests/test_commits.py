@@ -78,6 +78,26 @@ def test_rows_are_added_once(spark, golden, tmp_path, monkeypatch, stop):
     assert curated_rows(spark, curated) == expected
 
 
+def test_new_folders_move_as_a_whole(spark, tmp_path, monkeypatch):
+    moved, move = [], commits._move
+    monkeypatch.setattr(commits, "_move", lambda *args: (moved.append(args), move(*args)))
+    base, root = str(tmp_path / "curated"), "output/vendor/SAMPLE.parquet"
+    rows = spark.range(20).select(
+        F.col("id").cast("int").alias("sample_id"), F.lit("20220109120000").alias("snapshot"), F.col("id").cast("string").alias("identifier")
+    )
+    entries = [(str(i), dataset, root, None, None, 20) for i, dataset in enumerate(("first", "second"))]
+    entries = spark.createDataFrame(entries, "entry_id string, dataset string, output_root string, snapshot string, identifier string, rows_written bigint")
+    for run, moves in enumerate((1 + 20, 20 + 20)):  # the second dataset shares the first one's folders
+        attempt = commits.Attempt(spark, base)
+        for dataset in ("first", "second"):
+            C.append_partitions(rows.coalesce(1), attempt.folder(dataset, root), dataset)
+        moved.clear()
+        attempt.commit(entries)
+        assert len(moved) == moves
+        read = C.read_curated(spark, os.path.join(base, root), [(1, "sample_id", "int")])
+        assert read.groupBy("identifier").count().where(F.col("count") == 2 * (run + 1)).count() == 20
+
+
 def curated_rows(spark, curated) -> dict:
     """Rows of each partition as any reader of the folders sees them."""
     found = {}
