@@ -49,9 +49,11 @@ _BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 ALPHABETS = (_HEX_DIGITS, _HEX_DIGITS.upper(), _BASE32, _ALPHANUMERIC, _ALPHANUMERIC.upper(), _BASE64)
 _PLACES = [{c: i for i, c in enumerate(a)} | ({"-": 62, "_": 63} if len(a) == 64 else {}) for a in ALPHABETS]
 
+_CODES = [np.array([ord(c) for c in places]) for places in _PLACES]
+
 # Whole words in which ordinary text is measured, and a text for corpora without any.
 _WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,19}(?![A-Za-z0-9+/_=-])")
-_MEASURED_CHARACTERS, _LEAST_MEASURED_WORDS = 2000, 30
+_LEAST_MEASURED_WORDS = 30
 _PLAIN_TEXT = (
     "Every morning the harbour master reads the list of ships that are due, notes which of them carry grain or timber, "
     "and tells the crews where to moor. Later in the day he walks along the quay to see whether the goods have been "
@@ -98,18 +100,21 @@ def test_randomness(string: str) -> tuple[int, int, float, float]:
 
 
 def ordinary_unevenness(text: str) -> list[float] | None:
-    """What each character of the text's words adds to chi-squared, for each alphabet; null for less than a few lines.
+    """What each character of the whole text's words adds to chi-squared, for each alphabet; null for less than a few lines.
 
     The words are joined as in identifiers: in the alphabet's letter case, or each with
     a capital where it has both. Characters outside the alphabet are left out.
     """
-    words = _WORD.findall(text, 0, _MEASURED_CHARACTERS)
+    words = _WORD.findall(text)
     if len(words) < _LEAST_MEASURED_WORDS:
         return None
     joined, found = "".join(map(str.capitalize, words)), []
-    for alphabet, places in zip(ALPHABETS, _PLACES):
-        cased = joined if len(alphabet) == 64 else joined.upper() if "A" in alphabet else joined.lower()
-        counts = np.array([cased.count(c) for c in places])
+    letters = np.bincount(np.frombuffer(joined.encode(), np.uint8), minlength=128)
+    either = letters.copy()  # in either letter case
+    either[65:91] += letters[97:123]
+    either[97:123] = either[65:91]
+    for alphabet, codes in zip(ALPHABETS, _CODES):
+        counts = (letters if len(alphabet) == 64 else either)[codes]
         n = max(2, int(counts.sum()))
         found.append(float(len(alphabet) * (counts * (counts - 1)).sum() / (n * (n - 1)) - 1))
     return found

@@ -19,7 +19,7 @@ from quayside.llm.personal_data import personal_data, personal_data_summary
 from quayside.llm.piece_codec import encode_documents, encoding_digests
 from quayside.llm.queries import documents, held_out, tokenizer_file
 from quayside.llm.quality import fit_quality_model, score_quality
-from quayside.llm.secret_scan import mask_secrets, scan_secrets, secret_summary
+from quayside.llm.secret_scan import mask_secrets, ordinary_unevenness, scan_secrets, secret_summary
 
 ODD = [None, "", " ", "  two  spaces ", "a\tb\n\nc", "Été À LA ñandú", "İstanbul Σας", "数字 ½ ²", "<s> </s> ▁x", "\x00\x1c", "it's 've 1234_x__!!", "😀" * 40, "é", "x" * 30_000,
        "a <|endoftext|> b", "<|StartOfText|>c", "<|endoftext|"]
@@ -223,3 +223,9 @@ def test_secrets_in_upper_case(spark):
 ])
 def test_no_documents(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+
+
+def test_ordinary_text_is_measured_to_its_end():
+    words = "the harbour master reads the list of ships that are due and tells the crews where to moor " * 3
+    assert ordinary_unevenness("1 " * 5000) is None
+    assert ordinary_unevenness("1 " * 5000 + words) == ordinary_unevenness(words) is not None
