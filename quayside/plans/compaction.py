@@ -8,7 +8,6 @@ ordinary column; the original stays as it is.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -19,7 +18,7 @@ from pyspark.sql import types as T
 from quayside.functions.sizing import broadcast_if_small
 from quayside.operators.typing import curated_schema, layouts_for
 from quayside.plans.curated_reports import written_roots
-from quayside.plans.ingest import MAX_PARALLEL_WRITES, ingest_run
+from quayside.plans.ingest import ingest_run
 from quayside.plans.run_dates import WINDOW_CLOSE
 from quayside.sinks import curated as C
 
@@ -84,7 +83,6 @@ def compact_curated_files(spark: SparkSession, source_dir: str, as_of: datetime
             F.lit(root).alias("output_root"), "snapshot", "row_count", "identifiers", "files", "bytes"
         )
 
-    with ThreadPoolExecutor(MAX_PARALLEL_WRITES) as pool:
-        reports = list(pool.map(copied, schemas))
+    reports = C.over_roots(spark, copied, schemas)
     empty = spark.createDataFrame([], "output_root string, snapshot string, row_count bigint, identifiers bigint, files bigint, bytes bigint")
     return reduce(DataFrame.union, reports, empty)
