@@ -12,6 +12,7 @@ import csv_bruteforce as ref
 from compare import duckdb_over, spark_rows
 from quayside.plans import ingest as IG
 from quayside.plans.ledger_reports import PENDING_SQL
+from quayside.sinks import curated as C
 
 
 def expected_results(source_dir):
@@ -99,7 +100,6 @@ def test_read_back_jobs(spark, sf001):
 def test_values_survive_csv_to_parquet(spark, sf001):
     from quayside.operators.typing import layout_columns, payload_columns
     from quayside.plans import curated_reports as CR
-    from quayside.sinks import curated as C
 
     results, curated_base, t = IG.ingest_run(spark, sf001)
     lay = ref.layouts(sf001)
@@ -198,3 +198,19 @@ def test_from_notices_to_declared_tables(spark, sf0001):
         assert written.where(written.identifier.cast("string") == r.identifier).count() == r.rows
     states = {r.status for r in LedgerStore(spark, t.ledger(), run).current().where("revision > 0").collect()}
     assert states <= {"ready", "ingested", "superseded", "ingesting_error"}
+
+
+def test_many_small_files_are_written_by_many_tasks(spark):
+    names = ["snapshot", "identifier", "entry_id", "record_no"]
+    records = spark.range(600).selectExpr("'20240101000000'", "string(id % 300)", "string(id)", "id").toDF(*names)
+    assert IG._laid_out(records, 6000, IG.PARTITIONS_PER_TASK).rdd.getNumPartitions() == 1
+    dealt = IG._laid_out(records, 6000, 3 * IG.PARTITIONS_PER_TASK).withColumn("task", F.spark_partition_id())
+    tasks = dealt.groupBy("identifier").agg(F.collect_set("task").alias("tasks")).collect()
+    assert all(len(r.tasks) == 1 for r in tasks) and len({r.tasks[0] for r in tasks}) == 3
+
+
+def test_listing_setting_is_restored(spark):
+    before = spark.conf.get(C._LISTING_TASKS)
+    inside = C.over_roots(spark, lambda root: (root, int(spark.conf.get(C._LISTING_TASKS))), ["a", "b"])
+    assert inside == [(root, 2 * spark.sparkContext.defaultParallelism) for root in "ab"]
+    assert spark.conf.get(C._LISTING_TASKS) == before
