@@ -131,6 +131,10 @@ def _without_runs(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Se
     return pd.Series([None if text is None else cut(text, lo, hi) for text, lo, hi in zip(texts, starts, ends)], dtype=object)
 
 
+# Otherwise Spark cuts every text again, in another Python worker, for a condition on the result.
+_without_runs = _without_runs.asNondeterministic()
+
+
 def drop_repeated_lines(docs: DataFrame, block_words: int = 25, sure_words: int = 50) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, any other columns) without runs of lines that stand earlier too.
 
