@@ -32,6 +32,7 @@ from quayside.sinks.stores import new_run_folder, write_and_reread
 REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 40
 BLOCK_CHARACTERS = 1 << 20
+WORDS_A_TEXT = 500
 
 # No token of either vocabulary crosses from another character to a following space.
 _WORD = re.compile(" +[^ ]*")
@@ -102,7 +103,9 @@ class TokenAligner:
             for marks, tokens in zip((",|", ",;"), self.tokens)
         ]
         self.links = possible_links(*self.tokens)
+        # Words of late, and those before them, which are forgotten unless they come again.
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.earlier: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
         self.lossy: set[str] = set()
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -110,12 +113,30 @@ class TokenAligner:
             return bytes([int(self.second.id_to_piece(i)[3:5], 16)])
         return b"" if self.second.is_control(i) or self.second.is_unknown(i) else self.second.id_to_piece(i).replace(SPACE, " ").encode()
 
+    def _ids(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Both tokenizers' ids of each text; the texts begin with a space."""
+        first = [encoding.ids for encoding in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+        return first, self.second.encode([text[1:] for text in texts], num_threads=1)  # the model adds the space
+
     def _learn(self, words: list[str]) -> None:
-        """Remember both tokenizers' ids of new words, and which words their tokens don't give again."""
-        first = [encoding.ids for encoding in self.first.encode_batch_fast(words, add_special_tokens=False)]
-        second = self.second.encode([word[1:] for word in words], num_threads=1)  # the model adds the space
+        """Remember both tokenizers' ids of new words, and which words their tokens don't give again.
+
+        Many words are encoded as one text, which takes far less time than each alone, and the
+        ids are cut where the words end. Words of nothing but spaces would run into the next one.
+        """
+        alone = [word for word in words if word[-1] == " "]
+        joined = [word for word in words if word[-1] != " "]
+        groups = [joined[at : at + WORDS_A_TEXT] for at in range(0, len(joined), WORDS_A_TEXT)]
+        for group, *encoded in zip(groups, *self._ids(["".join(group) for group in groups])):
+            data = [word.encode() for word in group]
+            cut = [_cut(ids, tokens, size, data) for ids, tokens, size in zip(encoded, self.tokens, self.sizes)]
+            if None in cut:
+                alone += group
+                continue
+            for known, ids in zip(self.known, cut):
+                known.update(zip(group, ids))
         own, other = (tokens.__getitem__ for tokens in self.tokens)
-        for word, a, b in zip(words, first, second):
+        for word, a, b in zip(alone, *self._ids(alone)):
             b = b or [self.space]
             if not b"".join(map(own, a)) == word.encode() == b"".join(map(other, b)):
                 self.lossy.add(word)
@@ -123,11 +144,16 @@ class TokenAligner:
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Both tokenizers' ids of each text; none if it is empty or either's tokens don't give its bytes again."""
+        if len(self.known[0]) > REMEMBERED_WORDS // 2:
+            self.known, self.earlier = ({}, {}), self.known
+            self.lossy.intersection_update(self.earlier[0])
         first, second = self.known
-        if len(first) > REMEMBERED_WORDS:
-            first.clear(), second.clear(), self.lossy.clear()
         words = [_WORD.findall(" " + text) if text else [] for text in texts]
-        new = list(set().union(*words).difference(first))
+        missing = set().union(*words).difference(first)
+        again = missing & self.earlier[0].keys()
+        for known, earlier in zip(self.known, self.earlier):
+            known.update((word, earlier[word]) for word in again)
+        new = list(missing - again)
         self._learn(new)
         ids = [
             (b"".join(map(first.__getitem__, own)), b"".join(map(second.__getitem__, own))) if self.lossy.isdisjoint(own) else (b"", b"")
@@ -174,6 +200,19 @@ def _table(tokens: dict[int, bytes]) -> list[bytes]:
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
+def _cut(ids: list[int], tokens: list[bytes], sizes: np.ndarray, words: list[bytes]) -> list[bytes] | None:
+    """The ids of each word from those of all words together; None if the tokens don't give the words again."""
+    if b"".join(map(tokens.__getitem__, ids)) != b"".join(words):
+        return None
+    own, ends = np.array(ids, "<u4"), np.cumsum(list(map(len, words)))
+    token_ends = np.cumsum(sizes[own])
+    last = np.searchsorted(token_ends, ends)
+    if not np.array_equal(token_ends[last], ends):
+        return None
+    data, cuts = own.tobytes(), [0, *(4 * last + 4).tolist()]
+    return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+
+
 def possible_links(first: list[bytes], second: list[bytes]) -> np.ndarray:
     """All pairs of tokens of which one ends the other, in order: the first's id in the upper 32 bits, the second's in the lower."""
     pairs = set()

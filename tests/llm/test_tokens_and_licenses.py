@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from quayside.llm import token_alignment
 from quayside.llm.fill_in_middle import fill_in_middle, original_text
 from quayside.llm.license_scan import license_summary, scan_licenses
 from quayside.llm.license_texts import PHRASES
@@ -100,6 +101,18 @@ def plain_middle(doc_id, text):
     return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
 
 
+def test_recurring_words_are_encoded_once(monkeypatch):
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    texts = [f"often {n}  " + " ".join(f"w{n}x{i}" for i in range(10)) + " " * (n % 4) for n in range(20)]
+    together = token_alignment.TokenAligner(*paths).encode(texts)
+    monkeypatch.setattr(token_alignment, "REMEMBERED_WORDS", 40)
+    aligner, learnt = token_alignment.TokenAligner(*paths), Counter()
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (learnt.update(words), learn(words)))
+    assert [aligner.encode([text])[0] for text in texts] == together
+    assert learnt[" often"] == 1 and len(aligner.known[0]) + len(aligner.earlier[0]) < 80
+
+
 def test_texts_are_rearranged_and_restored(spark):
     texts = ODD * 5 + mixed(["a", "é", " ", "\n", "\t\t", "😀", "<", "P>", "<S>", ">", "word"], 500, 8)
     moved = fill_in_middle(corpus(spark, texts))
