@@ -87,3 +87,10 @@ def test_an_int_has_no_line_break(spark):
 
     df = spark.createDataFrame([("12\n",), ("12",), ("-7",), (" 1",), ("2147483648",)], "v string")
     assert [r[0] for r in df.select(as_int(F.col("v"))).collect()] == [None, 12, -7, None, None]
+
+
+def test_records_without_quotes_keep_empty_fields_and_carriage_returns(spark):
+    content = b"h\n,a,,\r\nb\rc,,\n,\n\n \nd,\r"
+    files = spark.createDataFrame([(bytearray(content),)], "content binary")
+    found = [r["fields"] for r in file_records(files).orderBy("record_no").collect()]
+    assert found == [["", "a", "", ""], ["b\rc", "", ""], ["", ""], [" "], ["d", "\r"]]
