@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.sinks import curated as C
@@ -43,3 +44,14 @@ def test_columns_must_differ(spark, tmp_path):
     for columns in (rows, rows.select("snapshot", "identifier")):
         with pytest.raises(ValueError, match="different names"):
             C.append_partitions(columns, str(tmp_path / "root"))
+
+
+def test_only_large_files_have_dictionaries(spark, tmp_path):
+    """A dictionary for each column takes longer to write than the few rows of a small file."""
+    identifier = "if(id < 5000, 'large.csv', concat(id, '.csv')) AS identifier"
+    rows = spark.range(5020).selectExpr("id", "'20240401000000' AS snapshot", identifier)
+    C.append_partitions(rows.coalesce(1), str(tmp_path / "root"))
+    for folder, _, files in os.walk(tmp_path / "root"):
+        for name in files:
+            column = pq.ParquetFile(os.path.join(folder, name)).metadata.row_group(0).column(0)
+            assert column.has_dictionary_page == folder.endswith("large.csv") and column.compression == "GZIP"
